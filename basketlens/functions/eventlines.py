@@ -39,24 +39,30 @@ def strip_carriage_return(value: Column | str) -> Column:
 
 
 def parse_event_timestamp(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a TIMESTAMP_NTZ; NULL unless a real date-time."""
+    """``yyyy-MM-dd HH:mm:ss`` text as a TIMESTAMP_NTZ; NULL unless a real date-time.
+
+    The pattern fixes every field's position, so fields are cut with ``substring``.
+    """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, STAMP_PATTERN, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
 
-    seconds = part(6)
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3),
-                                     part(4), part(5), seconds)
+    seconds = part(18, 2)
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     # make_timestamp accepts second 60 as a carry into the next minute; a clock
     # reading of :60 is not a real time here.
     return F.when(t.rlike(STAMP_PATTERN) & (seconds < 60), stamp)
 
 
+def embedded_stamp(value: Column | str) -> Column:
+    """Text of the first ``,yyyy-MM-dd HH:mm:ss,`` substring of a line, NULL if none."""
+    return F.nullif(F.regexp_extract(_col(value), EMBEDDED_STAMP_PATTERN, 1), F.lit(""))
+
+
 def event_time(value: Column | str) -> Column:
     """The event time written in a line: its first ``,yyyy-MM-dd HH:mm:ss,`` substring."""
-    found = F.regexp_extract(_col(value), EMBEDDED_STAMP_PATTERN, 1)
-    return parse_event_timestamp(F.nullif(found, F.lit("")))
+    return parse_event_timestamp(embedded_stamp(value))
 
 
 def epoch_millis(ts: Column | str) -> Column:
@@ -83,13 +89,16 @@ def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] |
     Missing and empty fields are NULL; fields after the fifth are ignored; a price
     that is not a decimal number and a time that is not a real date-time are NULL.
     ``year``/``month``/``day`` come from the line's event time (NULL when it has
-    none), so a line with shifted fields still lands on its day.
+    none), so a line with shifted fields still lands on its day.  Each line is split
+    and searched once; the typed columns are cut from those results.
     """
-    body = strip_carriage_return(value)
-    fields = F.split(body, ",", -1)
+    staged = lines.select(*[F.col(c) for c in (keep or [])],
+                          F.split(strip_carriage_return(value), ",", -1).alias("_fields"),
+                          embedded_stamp(value).alias("_stamp"))
+    fields = F.col("_fields")
     price_text = _field(fields, 2)
-    stamp = event_time(F.col(value))
-    out = lines.select(
+    stamp = parse_event_timestamp(F.col("_stamp"))
+    return staged.select(
         *[F.col(c) for c in (keep or [])],
         _field(fields, 1).alias("product_name"),
         F.when(price_text.rlike(PRICE_PATTERN), price_text.try_cast("double")).alias("price"),
@@ -100,7 +109,6 @@ def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] |
         F.month(stamp).alias("month"),
         F.dayofmonth(stamp).alias("day"),
     )
-    return out
 
 
 def reject_reason(value: Column | str) -> Column:

@@ -267,3 +267,214 @@ def cluster_countries_by_category_mix(spark: SparkSession, data_dir: str) -> Dat
 
 def forecast_daily_category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.forecast_daily_category_purchases(_p(spark, data_dir))
+
+
+def analysis_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten countries by spending, each purchase in at most one named country."""
+    return geo.top_countries_by_spending(*_geo(spark, data_dir))
+
+
+# Tables, streams and exports ----------------------------------------------------------
+# These jobs write; their output goes to a fresh folder under the shared checkpoint
+# folder (``spark.checkpoint.dir``) and is read back.
+
+def _work(spark: SparkSession, purpose: str) -> str:
+    from basketlens.session import new_work_dir
+    return new_work_dir(spark, purpose)
+
+
+def _table_name(prefix: str, work: str) -> str:
+    return f"{prefix}_{work.rstrip('/').rsplit('/', 1)[-1][:12]}"
+
+
+def _lines_stream(spark: SparkSession, data_dir: str):
+    from basketlens.sources.tables import table_path
+    from basketlens.streaming.sources import read_event_stream
+    return read_event_stream(spark, table_path(data_dir, "event_lines"), max_files_per_trigger=64)
+
+
+def load_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the event lines in day folders, declare them as a table and load typed rows."""
+    from basketlens.plans import tables
+    work = _work(spark, "load_purchase_table")
+    tables.land_lines(read_event_lines(spark, data_dir), f"{work}/landed")
+    return tables.load_purchase_table(spark, f"{work}/landed", _table_name("landed_lines", work))
+
+
+def purchase_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the day folders of the purchase table, then count rows per partition."""
+    from basketlens.plans import tables
+    work = _work(spark, "purchase_partition_inventory")
+    table = tables.register_purchase_table(spark, _p(spark, data_dir), f"{work}/purchases",
+                                           _table_name("purchases", work))
+    return quality.purchase_partition_inventory(table)
+
+
+def overwrite_day_partitions(spark: SparkSession, data_dir: str, days=("2025-03-05", "2025-03-06")) -> DataFrame:
+    from basketlens.plans import tables
+    work = _work(spark, "overwrite_day_partitions")
+    name = _table_name("purchases", work)
+    tables.register_purchase_table(spark, _p(spark, data_dir), f"{work}/purchases", name)
+    return tables.overwrite_day_partitions(spark, name, read_event_lines(spark, data_dir), days)
+
+
+def refresh_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.plans import tables
+    return tables.refresh_dimensions(spark, read_networks(spark, data_dir), read_countries(spark, data_dir),
+                                     _work(spark, "refresh_geo_dimensions"))
+
+
+def merge_daily_category_totals(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    from basketlens.plans import tables
+    lines = read_event_lines(spark, data_dir)
+    return tables.merge_daily_category_totals(spark, lines, _work(spark, "merge_daily_category_totals"),
+                                              tables.seq_batches(lines, batches))
+
+
+def land_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.sources.tables import read_text_lines
+    from basketlens.streaming import jobs as sj
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "land_purchase_events")
+    run_available(sj.start_landing(_lines_stream(spark, data_dir), f"{work}/landed", f"{work}/checkpoint"))
+    return read_text_lines(spark, f"{work}/landed")
+
+
+def stream_load_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_load_purchase_table")
+    run_available(sj.start_purchase_table(_lines_stream(spark, data_dir), f"{work}/purchases", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/purchases")
+
+
+def stream_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_quarantine_bad_lines")
+    for q in sj.start_quarantine(_lines_stream(spark, data_dir), f"{work}/purchases", f"{work}/quarantine",
+                                 f"{work}/checkpoint"):
+        run_available(q)
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def _snapshot_job(spark, data_dir, purpose, start, schema, *args):
+    from basketlens.streaming.sinks import read_latest_snapshot, run_available
+    work = _work(spark, purpose)
+    run_available(start(_lines_stream(spark, data_dir), *args, f"{work}/out", f"{work}/checkpoint"))
+    return read_latest_snapshot(spark, f"{work}/out", schema)
+
+
+def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    return _snapshot_job(spark, data_dir, "stream_category_counts", sj.start_category_counts,
+                         "product_category string, purchases bigint, spending double")
+
+
+def stream_hourly_spending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    return _snapshot_job(spark, data_dir, "stream_hourly_spending_windows", sj.start_hourly_windows,
+                         "window_start timestamp_ntz, window_end timestamp_ntz, product_category string, "
+                         "purchases bigint, spending double")
+
+
+def stream_country_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    intervals = geo.country_intervals(read_networks(spark, data_dir), read_countries(spark, data_dir))
+    return _snapshot_job(spark, data_dir, "stream_country_spending", sj.start_country_spending,
+                         "country string, purchases bigint, spending double", intervals)
+
+
+def stream_top3_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    return _snapshot_job(spark, data_dir, "stream_top3_products", sj.start_top_products,
+                         "product_category string, product_name string, purchases_count bigint, rank int")
+
+
+def stream_approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.streaming import jobs as sj
+    return _snapshot_job(spark, data_dir, "stream_approx_daily_buyers", sj.start_daily_buyers,
+                         "event_day date, buyers_estimate double")
+
+
+def stream_late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly windows under a three-day lateness limit, with the number of events dropped as too late."""
+    from basketlens.streaming import jobs as sj
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_late_event_drops")
+    q = run_available(sj.start_late_drop_windows(_lines_stream(spark, data_dir), f"{work}/windows",
+                                                 f"{work}/checkpoint"))
+    dropped = sj.rows_dropped_by_watermark(q)
+    return spark.read.parquet(f"{work}/windows").withColumn("late_events_dropped", F.lit(dropped).cast("long"))
+
+
+def _database(spark: SparkSession):
+    """An embedded, in-memory database inside this Spark process (no server)."""
+    from basketlens.plans.exports import Database
+    return Database("jdbc:derby:memory:basketlens;create=true",
+                    {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, text_type="CLOB")
+
+
+def export_top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.plans import exports
+    work = _work(spark, "export_top_categories_report")
+    report = exports.top_categories_report(_p(spark, data_dir))
+    return exports.export_report(spark, report, "top_10_categories_by_purchases", f"{work}/report", _database(spark))
+
+
+def export_top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.plans import exports
+    work = _work(spark, "export_top_products_report")
+    report = exports.top_products_report(_p(spark, data_dir))
+    return exports.export_report(spark, report, "top_products_for_each_category", f"{work}/report", _database(spark))
+
+
+def export_top_countries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.plans import exports
+    work = _work(spark, "export_top_countries_report")
+    report = exports.top_countries_report(*_geo(spark, data_dir))
+    return exports.export_report(spark, report, "top_countries_by_spending", f"{work}/report", _database(spark))
+
+
+def _analysis(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    from basketlens.plans import exports
+    report = exports.analysis_reports(*_geo(spark, data_dir))[table]
+    db = _database(spark)
+    exports.write_analysis(report, table, db)
+    return spark.read.jdbc(db.url, table, properties=db.properties)
+
+
+def analysis_top_categories_db(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysis(spark, data_dir, "categories_top_from_spark")
+
+
+def analysis_rank3_products_db(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysis(spark, data_dir, "top_products_for_each_category_from_spark")
+
+
+def analysis_top_countries_db(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysis(spark, data_dir, "top_countries_from_spark")
+
+
+def upsert_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the three report tables twice; the second run replaces rows by key, so the
+    stored row counts equal one run's.  Returns the rows stored per table."""
+    from basketlens.plans import exports
+    purchases, networks, countries = _geo(spark, data_dir)
+    db = _database(spark)
+    made = {"top_10_categories_by_purchases": exports.top_categories_report(purchases),
+            "top_products_for_each_category": exports.top_products_report(purchases),
+            "top_countries_by_spending": exports.top_countries_report(purchases, networks, countries)}
+    rows = []
+    for table, report in made.items():
+        for _ in range(2):
+            exports.upsert_report(spark, report, table, db)
+        stored = spark.read.jdbc(db.url, table, properties=db.properties).count()
+        rows.append((table, report.count(), stored))
+    return spark.createDataFrame(rows, "table_name string, report_rows bigint, stored_rows bigint")
+
+
+def run_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.cli import run_purchase_analysis as run
+    purchases, networks, countries = _geo(spark, data_dir)
+    return run(spark, purchases, networks, countries, _database(spark), day_range(*DEFAULT_DAYS))

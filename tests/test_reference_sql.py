@@ -24,6 +24,13 @@ BATCH_QUERIES = [
     "proxy_satellite_purchases", "registered_country_spending", "top_products_per_country",
     "buyer_sessions", "event_time_of_lines", "quarantine_bad_event_lines", "purchases_to_event_lines",
     "event_arrival_lag", "duplicate_deliveries",
+    # Jobs that write tables, streams or database rows and return what they wrote.
+    "load_purchase_table", "purchase_partition_inventory", "overwrite_day_partitions",
+    "merge_daily_category_totals", "land_purchase_events", "stream_load_purchase_table",
+    "stream_quarantine_bad_lines", "stream_category_counts", "stream_hourly_spending_windows",
+    "stream_country_spending", "stream_top3_products", "export_top_categories_report",
+    "export_top_products_report", "export_top_countries_report", "analysis_top_categories_db",
+    "analysis_rank3_products_db", "analysis_top_countries_db",
 ]
 
 FOLDERS = [os.path.join("odd"), os.path.join("sf0.01")]
