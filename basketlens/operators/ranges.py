@@ -117,28 +117,42 @@ def usable_blocks(networks: DataFrame, network: str = "network") -> DataFrame:
             .withColumn("_hi", F.col("_net") + block_size(F.col("_plen")) - 2))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived dimension to the shared checkpoint folder and cut its lineage.
+
+    Later size checks and joins then read the stored rows instead of recomputing
+    them, and a lost executor does not force the derivation to run again.
+    """
+    from basketlens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _pieces(blocks: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
     """Elementary pieces of the address space and the blocks covering each piece.
 
     Returns ``(pieces, covers)``: ``pieces`` has ``range_start``, ``range_end`` and
-    the bucket of every piece (covered or not); ``covers`` has one row per
-    (piece start, covering block row) with all block columns.
+    one row per bucket the piece touches (covered or not); ``covers`` has one row
+    per (piece start, covering block row) with all block columns.
     """
-    # Piece borders: each usable range's start and end + 1, and every border of a
-    # touched bucket, so that no piece crosses a bucket border.
-    borders = blocks.select(F.explode(F.array(F.col("_lo"), F.col("_hi") + 1)).alias("range_start"))
-    bucket_starts = (blocks.select(F.explode(F.sequence(bucket_of(F.col("_lo"), shift),
-                                                        bucket_of(F.col("_hi"), shift))).alias("b"))
-                     .select(F.shiftleft(F.col("b"), shift).alias("range_start")))
-    starts = (borders.unionByName(bucket_starts)
+    # Piece borders: each usable range's start and its end + 1.
+    starts = (blocks.select(F.explode(F.array(F.col("_lo"), F.col("_hi") + 1)).alias("range_start"))
               .where(F.col("range_start") <= FULL_MASK).distinct()
-              .withColumn(BUCKET, bucket_of(F.col("range_start"), shift)))
-    # A window per bucket: at most 2^shift + 1 rows each, whatever the table size.
-    w = Window.partitionBy(BUCKET).orderBy("range_start")
-    bucket_end = F.shiftleft(F.col(BUCKET) + 1, shift) - 1
-    pieces = starts.withColumn("range_end", F.coalesce(F.lead("range_start").over(w) - 1, bucket_end))
-    # Blocks holding a piece start: probe (start & mask(len), len) for every length.
-    probes = (starts.select("range_start", F.explode(F.sequence(F.lit(0), F.lit(30))).alias("_probe_len"))
+              .withColumn("_sb", bucket_of(F.col("range_start"), shift)))
+    # The next border: inside the same bucket from a window per bucket (at most
+    # 2^shift + 1 rows each), otherwise the first border of the next non-empty
+    # bucket, found over one row per bucket (at most 2^(32 - shift) rows).
+    in_bucket = F.lead("range_start").over(Window.partitionBy("_sb").orderBy("range_start"))
+    firsts = starts.groupBy("_sb").agg(F.min("range_start").alias("_first"))
+    following = firsts.select("_sb", F.lead("_first").over(Window.orderBy("_sb")).alias("_next_bucket_first"))
+    pieces = (starts.withColumn("_next", in_bucket).join(following, "_sb")
+              .withColumn("range_end", F.coalesce(F.col("_next"), F.col("_next_bucket_first"), F.lit(FULL_MASK + 1)) - 1)
+              .select("range_start", "range_end"))
+    # Blocks holding a piece start: probe (start & mask(len), len) for each prefix
+    # length present in the table (at most 31 values).
+    lengths = sorted(r[0] for r in blocks.select("_plen").distinct().collect())
+    probes = (starts.select("range_start", F.explode(F.array(*[F.lit(n) for n in lengths] or [F.lit(0)]))
+                            .alias("_probe_len"))
               .withColumn("_probe_net", F.col("range_start").bitwiseAND(prefix_mask(F.col("_probe_len")))))
     covers = (probes.join(blocks, (F.col("_probe_len") == F.col("_plen")) & (F.col("_probe_net") == F.col("_net")))
               .where(F.col("range_start").between(F.col("_lo"), F.col("_hi")))
@@ -146,6 +160,12 @@ def _pieces(blocks: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
     return pieces, covers
 
 
+def _bucketed(pieces: DataFrame, shift: int) -> DataFrame:
+    """One row per (piece, bucket it touches), keeping the piece's own bounds."""
+    return pieces.withColumn(BUCKET, F.explode(F.sequence(bucket_of(F.col("range_start"), shift),
+                                                          bucket_of(F.col("range_end"), shift))))
+
+
 def best_block_intervals(blocks: DataFrame, payload: Sequence[str], order: Sequence[Column] = (),
                          network: str = "network", shift: int = DEFAULT_SHIFT) -> DataFrame:
     """Disjoint intervals, each with the payload of the narrowest block holding it.
@@ -153,7 +173,8 @@ def best_block_intervals(blocks: DataFrame, payload: Sequence[str], order: Seque
     Blocks of equal width are ordered by ``order`` (ascending; put ``isnull(c)``
     first for NULL-last) and then by the payload itself, so the choice never
     depends on row order.  Output: ``_bucket``, ``range_start``, ``range_end`` and
-    the payload columns; addresses outside every block have no interval.
+    the payload columns, one row per bucket an interval touches; addresses outside
+    every block have no interval.  The result is checkpointed.
     """
     b = usable_blocks(blocks, network)
     pieces, covers = _pieces(b, shift)
@@ -161,8 +182,9 @@ def best_block_intervals(blocks: DataFrame, payload: Sequence[str], order: Seque
                           + [F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)]))
     best = (covers.groupBy("range_start")
             .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), rank_key).alias("_best")))
-    return (pieces.join(best, "range_start")
-            .select(BUCKET, "range_start", "range_end", *[F.col(f"_best.{c}").alias(c) for c in payload]))
+    owned = (pieces.join(best, "range_start")
+             .select("range_start", "range_end", *[F.col(f"_best.{c}").alias(c) for c in payload]))
+    return materialize(_bucketed(owned, shift).select(BUCKET, "range_start", "range_end", *payload))
 
 
 def covering_block_intervals(blocks: DataFrame, payload: Sequence[str], network: str = "network",
@@ -170,14 +192,14 @@ def covering_block_intervals(blocks: DataFrame, payload: Sequence[str], network:
     """Disjoint covered intervals and, per interval, every block row holding it.
 
     Returns ``(intervals, covers)``: ``intervals`` has ``_bucket``, ``range_start``,
-    ``range_end``; ``covers`` has ``range_start`` plus the payload columns, one row
+    ``range_end`` (one row per bucket an interval touches); ``covers`` has ``range_start`` plus the payload columns, one row
     per covering block row (repeated block rows stay repeated).
     """
     b = usable_blocks(blocks, network)
     pieces, covers = _pieces(b, shift)
-    covers = covers.select("range_start", *payload)
-    intervals = pieces.join(covers.select("range_start").distinct(), "range_start").select(
-        BUCKET, "range_start", "range_end")
+    covers = materialize(covers.select("range_start", *payload))
+    covered = pieces.join(covers.select("range_start").distinct(), "range_start")
+    intervals = materialize(_bucketed(covered, shift).select(BUCKET, "range_start", "range_end"))
     return intervals, covers
 
 
