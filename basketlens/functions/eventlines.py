@@ -111,20 +111,22 @@ def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] |
     )
 
 
-def reject_reason(value: Column | str) -> Column:
+def reject_reason(value: Column | str, fields: Column | None = None) -> Column:
     """Why a line is not a well-formed purchase, or NULL when it is.
 
     The checks run in the order of :data:`REJECT_REASONS` and the first failing one
-    is reported.
+    is reported.  ``fields`` may pass the line already split on commas (after the
+    carriage return is dropped), so a staged projection splits each line once.
     """
-    body = strip_carriage_return(value)
-    fields = F.split(body, ",", -1)
+    body = strip_carriage_return(value) if fields is None else None
+    parts = F.split(body, ",", -1) if fields is None else fields
 
     def field(i: int) -> Column:
-        return F.coalesce(F.try_element_at(fields, F.lit(i)), F.lit(""))
+        return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit(""))
 
-    return (F.when(body == "", "empty")
-            .when(F.size(fields) != 5, "field_count")
+    empty = (body == "") if body is not None else ((F.size(parts) == 1) & (field(1) == ""))
+    return (F.when(empty, "empty")
+            .when(F.size(parts) != 5, "field_count")
             .when(field(1) == "", "product")
             .when(~field(2).rlike(STRICT_PRICE_PATTERN), "price")
             .when(parse_event_timestamp(field(3)).isNull(), "time")

@@ -19,8 +19,9 @@ def event_time_of_lines(lines: DataFrame) -> DataFrame:
 
 def with_reject_reason(lines: DataFrame) -> DataFrame:
     """Lines (carriage return dropped) with ``reason``: NULL for a well-formed purchase."""
-    return lines.select("seq", strip_carriage_return("value").alias("value"),
-                        reject_reason("value").alias("reason"))
+    staged = lines.select("seq", strip_carriage_return("value").alias("value"))
+    split = staged.select("seq", "value", F.split("value", ",", -1).alias("_fields"))
+    return split.select("seq", "value", reject_reason("value", F.col("_fields")).alias("reason"))
 
 
 def quarantine_bad_event_lines(lines: DataFrame) -> DataFrame:
