@@ -35,14 +35,22 @@ def heavy_hitter_products(purchases: DataFrame, support: float = 0.01) -> DataFr
             .select(NAME, F.col("n").cast("double").alias("count_estimate")))
 
 
-def stratified_sample(df: DataFrame, by: str, fraction: float, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` within its stratum.
+def stratified_sample(df: DataFrame, by: str, fraction: float | dict, seed: int = 17) -> DataFrame:
+    """Keep each row independently with its stratum's probability; rows are unchanged.
 
-    With one fraction for every stratum (NULL included) a Bernoulli draw per row is
-    already stratified; rows are returned unchanged.
+    ``fraction`` is one probability for every stratum (NULL included) or a mapping
+    from stratum value to probability (missing strata keep nothing).  The draw is a
+    seeded uniform per row, evaluated where the rows are, with no shuffle.
     """
-    del by
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if isinstance(fraction, dict):
+        pairs = [x for k, v in fraction.items() if k is not None for x in (F.lit(k), F.lit(float(v)))]
+        lookup = F.create_map(*pairs)[F.col(by)] if pairs else F.lit(None)
+        null_fraction = fraction.get(None)
+        p = F.when(F.col(by).isNull(), F.lit(null_fraction)).otherwise(lookup)
+        p = F.coalesce(p.cast("double"), F.lit(0.0))
+    else:
+        p = F.lit(float(fraction))
+    return df.where(F.rand(seed) < p)
 
 
 def buyer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -50,8 +58,10 @@ def buyer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ``gap_minutes`` apart.
 
     Spark's session windows do the grouping; a gap of exactly ``gap_minutes`` keeps
-    the session open, so the window gap is one microsecond longer.  Sessions of a
-    hot address are merged inside each task before the shuffle.
+    the session open, so the window gap is one microsecond longer.  With
+    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` on (as
+    :func:`basketlens.session.build_session` sets it), sessions of a hot address are
+    merged inside each task before the shuffle.
     """
     valid = purchases.where(is_ipv4("ip_address") & F.col("purchase_date").isNotNull())
     gap = f"{gap_minutes} minutes 1 microsecond"

@@ -49,3 +49,20 @@ def test_row_count_versus_named_count(spark):
     named = {r.product_category: r.purchases_by_category
              for r in reports.top_categories_by_purchases(df, named_only=True).collect()}
     assert rows["D"] == 4 and named["D"] == 3
+
+
+def test_stratified_sample_is_a_sub_multiset_within_bounds(spark):
+    import math
+    import os
+
+    from basketlens.plans.analytics import stratified_sample
+    from tests.conftest import data_root
+    df = spark.read.parquet(os.path.join(data_root(), "sf0.01", "purchase_events.parquet"))
+    sample = stratified_sample(df, "product_category", 0.01)
+    assert sample.exceptAll(df).count() == 0
+    totals = {r[0]: r[1] for r in df.groupBy("product_category").count().collect()}
+    kept = {r[0]: r[1] for r in sample.groupBy("product_category").count().collect()}
+    for cat, c in totals.items():
+        assert abs(kept.get(cat, 0) - 0.01 * c) <= 4 * math.sqrt(0.01 * c) + 2
+    only_null = stratified_sample(df, "product_category", {None: 1.0})
+    assert only_null.count() == df.where("product_category IS NULL").count()
