@@ -50,11 +50,10 @@ def test_merge_is_batching_independent_and_rerun_safe(spark, scratch):
     lines = read_event_lines(spark, os.path.join(data_root(), "odd"))
     state = os.path.join(scratch, "state")
     ranges = tables.seq_batches(lines, 4)
-    first = tables.merge_daily_category_totals(spark, lines, state, ranges[:2])
-    del first
-    again = tables.merge_daily_category_totals(spark, lines, state, ranges[:3] + ranges[1:2])
+    # Two batches, then a run that repeats one of them, then all of them.
+    tables.merge_daily_category_totals(spark, lines, state, ranges[:2])
+    tables.merge_daily_category_totals(spark, lines, state, ranges[:3] + ranges[1:2])
     final = tables.merge_daily_category_totals(spark, lines, state, ranges)
-    del again
     one_pass = events.finish_totals(events.merge_totals(None, events.daily_category_line_totals(lines)))
     assert canonical(final.collect()) == canonical(one_pass.collect())
 
