@@ -50,14 +50,17 @@ def read_table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-# Rows of ids and hashes that may be broadcast: about 200 MB once hashed.
-BROADCAST_ROWS = 2_000_000
+# Ids, hashes and list entries that may be broadcast: under 200 MB once hashed.
+BROADCAST_ENTRIES = 2_000_000
 
 
-def join_keys(big: DataFrame, keys: DataFrame, on: Column | list[str], how: str = "inner") -> DataFrame:
+def join_keys(big: DataFrame, keys: DataFrame, on: Column | list[str], how: str = "inner",
+              entries: Column | None = None) -> DataFrame:
     """Join a table of texts with a stored table of keys.
 
-    Up to ``BROADCAST_ROWS`` keys are broadcast, so that the texts stay where they are;
-    a larger table is joined by a shuffle, with the same result.
+    Up to ``BROADCAST_ENTRIES`` keys are broadcast, so that the texts stay where they are;
+    a larger table is joined by a shuffle, with the same result. Where keys carry lists,
+    ``entries`` says how much each row counts.
     """
-    return big.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)
+    held = keys.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return big.join(F.broadcast(keys) if held <= BROADCAST_ENTRIES else keys, on, how)

@@ -196,7 +196,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """text_no, start, end of byte spans covered by repeated strings."""
     open_ = stored(_open_runs(texts), "open-runs")
     wanted = join_keys(docs, open_.withColumnRenamed("text_key", "own_key"),
-                       (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
+                       (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("least_id")), entries=1 + F.size("runs"))
     kind = "text_no long, key long, hot boolean, first long, data binary"
     contexts = stored(wanted.select("text", "text_no", "runs").mapInArrow(_context_batches, kind), "run-bytes")
     total = contexts.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(rows, texts).groupBy("text_no").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     single = texts.filter("copies = 1").select("text_no", F.col("text_key").alias("own_key"))
     spans = stored(single.join(spans, "text_no").drop("text_no"), "repeated-spans")
-    cut = join_keys(rows, spans, F.col("text_key") == F.col("own_key")).select("text_key", "text", "spans").mapInArrow(
+    cut = join_keys(rows, spans, F.col("text_key") == F.col("own_key"), entries=1 + F.size("spans")).select("text_key", "text", "spans").mapInArrow(
         _cut_batches, "text_key string, n_removed long, n_spans long, kept_sha256 string")
     copied = texts.filter("copies > 1").select(
         "text_key", F.lit(None).cast("long").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
