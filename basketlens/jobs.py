@@ -224,7 +224,10 @@ def event_time_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.quarantine_bad_event_lines(read_event_lines(spark, data_dir))
+    """Route event lines: good ones into a purchase table, bad ones with a reason into a
+    quarantine table, which is returned."""
+    work = _work(spark, "quarantine_bad_event_lines")
+    return events.route_event_lines(read_event_lines(spark, data_dir), f"{work}/purchases", f"{work}/quarantine")
 
 
 def purchases_to_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +243,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_event_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.infer_event_line_schema(spark, read_event_lines(spark, data_dir))
+    return events.infer_event_line_schema(read_event_lines(spark, data_dir))
 
 
 # Approximate and statistical analyses ------------------------------------------------
@@ -401,10 +404,15 @@ def stream_late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly windows under a three-day lateness limit, with the number of events dropped as too late."""
     from basketlens.streaming import jobs as sj
     from basketlens.streaming.sinks import run_available
+    from basketlens.plans.tables import seq_batches
+    from basketlens.streaming.sources import read_event_stream
     work = _work(spark, "stream_late_event_drops")
-    q = run_available(sj.start_late_drop_windows(_lines_stream(spark, data_dir), f"{work}/windows",
-                                                 f"{work}/checkpoint"))
-    dropped = sj.rows_dropped_by_watermark(q)
+    lines = read_event_lines(spark, data_dir)
+    ranges = seq_batches(lines, 10)
+    sj.replay_in_order(lines, ranges, f"{work}/replay")
+    run_available(sj.start_late_drop_windows(read_event_stream(spark, f"{work}/replay", max_files_per_trigger=1),
+                                             f"{work}/windows", f"{work}/checkpoint"))
+    dropped = sj.count_late_events(lines, ranges)
     return spark.read.parquet(f"{work}/windows").withColumn("late_events_dropped", F.lit(dropped).cast("long"))
 
 
@@ -438,7 +446,7 @@ def export_top_countries_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _analysis(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     from basketlens.plans import exports
-    report = exports.analysis_reports(*_geo(spark, data_dir))[table]
+    report = exports.analysis_reports(*_geo(spark, data_dir))[table]()
     db = _database(spark)
     exports.write_analysis(report, table, db)
     return spark.read.jdbc(db.url, table, properties=db.properties)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.ipv4 import is_ipv4
-from basketlens.functions.money import exact_sum
+from basketlens.functions.money import cents, exact_sum, money_from_cents
 
 CAT, NAME = "product_category", "product_name"
 
@@ -57,18 +57,23 @@ def buyer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each valid buyer address, split where purchases are more than
     ``gap_minutes`` apart.
 
-    Spark's session windows do the grouping; a gap of exactly ``gap_minutes`` keeps
-    the session open, so the window gap is one microsecond longer.  With
-    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` on (as
-    :func:`basketlens.session.build_session` sets it), sessions of a hot address are
-    merged inside each task before the shuffle.
+    Sessions are first built per address and day, so that a busy address is spread over as
+    many tasks as it has days.  Those that touch across midnight are then joined; at that
+    point an address has at most one row per gap length of time.  A gap of exactly
+    ``gap_minutes`` keeps a session open, so the window gap is one microsecond longer.
     """
     valid = purchases.where(is_ipv4("ip_address") & F.col("purchase_date").isNotNull())
     gap = f"{gap_minutes} minutes 1 microsecond"
-    return (valid.groupBy("ip_address", F.session_window("purchase_date", gap).alias("_s"))
-            .agg(F.min("purchase_date").alias("session_start"), F.max("purchase_date").alias("session_end"),
-                 F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending"))
-            .drop("_s"))
+    parts = (valid.groupBy("ip_address", F.to_date("purchase_date").alias("_day"), F.session_window("purchase_date", gap).alias("_s"))
+             .agg(F.min("purchase_date").alias("start"), F.max("purchase_date").alias("end"),
+                  F.count(F.lit(1)).alias("n"), F.sum(cents("price")).alias("cents")))
+    in_time = Window.partitionBy("ip_address").orderBy("start")
+    apart = F.col("start") > F.lag("end").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    return (parts.withColumn("session", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_time))
+            .groupBy("ip_address", "session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.sum("n").alias("purchases"), money_from_cents(F.sum("cents")).alias("spending"))
+            .drop("session"))
 
 
 def category_mix_by_country(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens import schemas
 from basketlens.functions.eventlines import (PRICE_PATTERN, epoch_millis, event_time,
                                              parse_event_lines, parse_event_timestamp,
                                              reject_reason, strip_carriage_return, to_event_line)
 from basketlens.functions.money import cents, money_from_cents
+from basketlens.sources.tables import write_partitioned
 
 
 def event_time_of_lines(lines: DataFrame) -> DataFrame:
@@ -29,13 +31,13 @@ def quarantine_bad_event_lines(lines: DataFrame) -> DataFrame:
     return with_reject_reason(lines).where(F.col("reason").isNotNull())
 
 
-def good_event_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(reject_reason("value").isNull())
-
-
-def load_purchase_rows(lines: DataFrame) -> DataFrame:
-    """Typed purchase rows, one per line, with the event day as partition."""
-    return parse_event_lines(lines)
+def route_event_lines(lines: DataFrame, purchases: str, quarantine: str) -> DataFrame:
+    """Write well-formed lines as typed purchases in day folders and all others, with the first
+    failing check, to a quarantine table; return the quarantine."""
+    write_partitioned(parse_event_lines(lines.where(reject_reason("value").isNull())), purchases)
+    bad = quarantine_bad_event_lines(lines)
+    bad.write.mode("overwrite").parquet(quarantine)
+    return lines.sparkSession.read.schema(bad.schema).parquet(quarantine)
 
 
 def purchases_to_event_lines(purchases: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def event_arrival_lag(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_t").isNull(), 1)).alias("untimed"),
                  (F.min("_lag") / F.lit(3.6e9)).alias("min_lag_hours"),
                  (F.max("_lag") / F.lit(3.6e9)).alias("max_lag_hours"),
-                 (F.sum("_lag") / F.count("_lag") / F.lit(3.6e9)).alias("mean_lag_hours")))
+                 (F.avg("_lag") / F.lit(3.6e9)).alias("mean_lag_hours")))
 
 
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
@@ -91,21 +93,21 @@ def finish_totals(summary: DataFrame) -> DataFrame:
                           money_from_cents(F.col("spending_cents")).alias("spending"))
 
 
-def infer_event_line_schema(spark: SparkSession, lines: DataFrame, sampling_ratio: float = 1.0) -> DataFrame:
-    """Column types Spark's CSV reader infers from header-less event lines.
+def infer_event_line_schema(lines: DataFrame) -> DataFrame:
+    """The type that most values of each event field have, and the share of values that fit it.
 
-    The lines stay a distributed dataset of strings handed to the JVM CSV reader;
-    nothing passes through Python.  Returns one row per inferred column with the
-    name the event format gives that position.
+    Every line counts alike, so neither a bad first line nor a few impossible values decide.
+    A field is whole number, number or time where at least half of its non-empty values
+    are, in this order, and text otherwise.
     """
-    jvm = spark._jvm
-    body = lines.select(strip_carriage_return("value").alias("value"))._jdf
-    texts = getattr(body, "as")(jvm.org.apache.spark.sql.Encoders.STRING())
-    reader = (spark._jsparkSession.read().option("header", "false").option("inferSchema", "true")
-              .option("samplingRatio", str(sampling_ratio)).option("mode", "PERMISSIVE")
-              .option("timestampFormat", "yyyy-MM-dd HH:mm:ss"))
-    inferred = DataFrame(reader.csv(texts), spark)
-    names = ["product_name", "price", "purchase_date", "product_category", "ip_address"]
-    rows = [(i + 1, f.name, names[i] if i < len(names) else f"extra_{i + 1 - len(names)}",
-             f.dataType.simpleString()) for i, f in enumerate(inferred.schema.fields)]
-    return spark.createDataFrame(rows, "position int, csv_column string, field string, inferred_type string")
+    names = schemas.EVENT_FIELDS.names
+    fields = F.split(strip_carriage_return("value"), ",", -1)
+    values = (lines.where(F.size(fields) > 1)
+              .select(F.posexplode(F.slice(fields, 1, len(names))).alias("place", "text")).where(F.col("text") != ""))
+    fits = {"bigint": F.col("text").try_cast("bigint"), "double": F.col("text").try_cast("double"),
+            "timestamp": parse_event_timestamp(F.col("text"))}
+    counted = values.groupBy("place").agg(F.count("*").alias("n"), *[F.count(v).alias(k) for k, v in fits.items()])
+    counted = lines.sparkSession.createDataFrame(list(enumerate(names)), "place int, field string").join(counted, "place", "left")
+    kind = F.coalesce(*[F.when(2 * F.col(k) >= F.col("n"), F.lit(k)) for k in fits], F.lit("string"))
+    held = F.coalesce(*[F.when(kind == k, F.col(k) / F.col("n")) for k in fits], F.lit(1.0))
+    return counted.select((F.col("place") + 1).alias("position"), "field", kind.alias("inferred_type"), held.alias("share_fitting"))

@@ -19,8 +19,11 @@ PURCHASES_DDL = ("product_name STRING, price DOUBLE, purchase_date TIMESTAMP_NTZ
                  "ip_address STRING, year INT, month INT, day INT")
 
 
-def land_lines(lines: DataFrame, out: str, max_records_per_file: int = 700) -> None:
-    """Batch landing: every raw line, unchanged, in ``year=/month=/day=`` text folders by event day."""
+def land_lines(lines: DataFrame, out: str, max_records_per_file: int = 0) -> None:
+    """Batch landing: every raw line, unchanged, in ``year=/month=/day=`` text folders by event day.
+
+    Files are as large as their tasks make them unless ``max_records_per_file`` is set.
+    """
     (with_event_day(lines).hint("rebalance", "year", "month", "day").write.mode("overwrite")
      .option("maxRecordsPerFile", str(max_records_per_file)).partitionBy("year", "month", "day").text(out))
 
@@ -80,13 +83,24 @@ def seq_batches(lines: DataFrame, batches: int = 10) -> list[tuple[int, int]]:
     return [(s, min(hi, s + width - 1)) for s in range(lo, hi + 1, width)]
 
 
+def uncovered(wanted: tuple[int, int], done: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a seq range that no processed range covers."""
+    low, high = wanted
+    parts = []
+    for a, b in sorted(done):
+        if a > low and low <= high:
+            parts.append((low, min(high, a - 1)))
+        low = max(low, b + 1)
+    return parts + ([(low, high)] if low <= high else [])
+
+
 def merge_daily_category_totals(spark: SparkSession, lines: DataFrame, state: str,
                                 ranges: list[tuple[int, int]]) -> DataFrame:
     """Merge per-(day, category) totals of each seq range into a summary table.
 
     The summary lives in versioned folders ``summary/v=<n>``; a ledger records the
-    processed ranges.  A range already in the ledger is skipped, so rerunning a
-    batch changes nothing, and each version is derived only from the previous one
+    processed ranges.  Only the part of a range that the ledger does not cover is
+    processed, so batches may be rerun or cut differently, and each version is derived only from the previous one
     and its batch, so a crash mid-write is repaired by rerunning.
     """
     ledger_path = f"{state}/ledger"
@@ -98,9 +112,7 @@ def merge_daily_category_totals(spark: SparkSession, lines: DataFrame, state: st
         # The ledger holds one row per processed batch.
         done = {(r.seq_from, r.seq_to): r.version for r in spark.read.parquet(ledger_path).collect()}
     version = max(done.values(), default=0)
-    for lo, hi in ranges:
-        if (lo, hi) in done:
-            continue
+    for lo, hi in [part for wanted in ranges for part in uncovered(wanted, list(done))]:
         batch = events.daily_category_line_totals(lines.where(F.col("seq").between(lo, hi)))
         previous = spark.read.parquet(f"{state}/summary/v={version}") if version else None
         merged = events.merge_totals(previous, batch)

@@ -114,10 +114,15 @@ def read_text_lines(spark: SparkSession, path: str, layout: str = "key_value") -
                      F.regexp_extract(p, r"/[0-9]{4}/[0-9]{1,2}/([0-9]{1,2})/[^/]*$", 1).try_cast("int").alias("day"))
 
 
+# Text files that give every value back as written: blanks at either end stay, and NULL
+# has a mark of its own, apart from the empty string.
+EXACT_TEXT = {"quote": '"', "escape": '"', "nullValue": "\\N",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_dimension_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Dimension CSV with one header line; quoted fields (names holding commas) are honoured."""
-    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    return spark.read.schema(schema).options(header="true", mode="PERMISSIVE", **EXACT_TEXT).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
@@ -180,13 +185,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "csv", header: bool = Tru
     """Replace a table's files whole with the given rows (names with commas are quoted)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", str(header).lower()).option("quote", '"').option("escape", '"')
+        writer = writer.options(header=str(header).lower(), **EXACT_TEXT)
     writer.save(path)
 
 
 def save_report(df: DataFrame, spark: SparkSession, table: str, location: str) -> DataFrame:
     """Materialise a report as a comma-delimited text table in the catalog."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.mode("overwrite").format("csv").option("sep", ",").option("quote", '"')
-       .option("escape", '"').option("path", location).saveAsTable(table))
+    df.write.mode("overwrite").format("csv").options(sep=",", path=location, **EXACT_TEXT).saveAsTable(table)
     return spark.table(table)
