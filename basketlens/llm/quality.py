@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import let, stored, words_of
+from basketlens.llm.common import join_keys, let, stored, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -121,11 +121,12 @@ def choose_cutoffs(levels: DataFrame, labels: DataFrame, max_false_rejection: fl
     ``levels`` has doc_id, stratum, levels; ``labels`` has doc_id, quality (1: good).
     A cutoff must pass the binomial test and the labelled rows it rejects must be bad
     at least ``min_bad_per_good`` times as often as good; the lowest such cutoff wins.
-    Labels that are NULL or belong to no document are ignored.
+    Documents with NULL levels, and labels that are NULL or belong to no document are ignored.
     """
     judged = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     counts = (levels.join(judged, "doc_id")
-              .select("stratum", "quality", F.posexplode("levels").alias("rule", "level"))
+              .select("stratum", "quality", F.posexplode_outer("levels").alias("rule", "level"))
+              .filter("level is not null")
               .groupBy("stratum", "rule", "level")
               .agg(F.sum(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"),
                    F.sum(F.when(F.col("quality") == 1, 0).otherwise(1)).alias("bad")))
@@ -163,11 +164,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns, whatever their names."""
+    """The documents that pass, with all their columns, whatever their names.
+
+    Each text's counts stay inside one expression, since a filter over a computed column
+    would compute it again for every use.
+    """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col("doc_id"), F.coalesce("lang", F.lit("")).alias("stratum"),
-                       quality_features(F.col("text")).alias("f")).withColumn("levels", rule_levels(F.col("f")))
-    cutoffs = choose_cutoffs(rows.filter(~base_failed(F.col("f"))).select("doc_id", "stratum", "levels"), labels)
-    return (rows.join(cutoffs, "stratum", "left")
-            .filter(~base_failed(F.col("f")) & ~_broken_rule(F.col("levels"), F.col("cutoffs")))
-            .select("row.*"))
+                       F.col("doc_id"), F.coalesce("lang", F.lit("")).alias("stratum"), "text")
+    labelled = stored(labels.filter("doc_id is not null").select("doc_id").distinct(), "labelled-ids")
+    levels = let(quality_features(F.col("text")), lambda f: F.when(~base_failed(f), rule_levels(f)))
+    cutoffs = choose_cutoffs(join_keys(rows.drop("row"), labelled, ["doc_id"], "left_semi")
+                             .select("doc_id", "stratum", levels.alias("levels")), labels)
+    passes = let(quality_features(F.col("text")), lambda f: ~base_failed(f) & ~_broken_rule(rule_levels(f), F.col("cutoffs")))
+    return rows.join(cutoffs, "stratum", "left").filter(passes).select("row.*")
