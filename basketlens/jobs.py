@@ -50,6 +50,14 @@ def category_product_count_lists(spark: SparkSession, data_dir: str) -> DataFram
     return reports.category_product_count_lists(_p(spark, data_dir))
 
 
+def unpack_product_count_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unpack_product_count_lists(category_product_count_lists(spark, data_dir))
+
+
+def weekly_product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_product_trends(_p(spark, data_dir))
+
+
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_ranking(_p(spark, data_dir))
 
@@ -177,6 +185,10 @@ def network_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.network_purchase_totals(_p(spark, data_dir), read_networks(spark, data_dir))
 
 
+def network_purchase_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.network_purchase_density(_p(spark, data_dir), read_networks(spark, data_dir))
+
+
 def network_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.network_overlaps(read_networks(spark, data_dir))
 
@@ -304,6 +316,23 @@ def load_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_purchase_table(spark, f"{work}/landed", _table_name("landed_lines", work))
 
 
+def append_landed_files(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """Land the event lines and add their files to the purchase table, whose rows stay."""
+    from basketlens.plans import tables
+    work = _work(spark, "append_landed_files")
+    tables.start_daily_table(_p(spark, data_dir), f"{work}/purchases")
+    tables.land_lines(read_event_lines(spark, data_dir), f"{work}/landed")
+    return tables.append_landed_files(spark, f"{work}/landed", f"{work}/purchases", days)
+
+
+def restore_purchases_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the purchase table as comma-delimited files by day and read it back from them."""
+    from basketlens.sources.tables import read_purchases_csv, write_purchases_csv
+    work = _work(spark, "restore_purchases_from_files")
+    write_purchases_csv(_p(spark, data_dir), f"{work}/purchases")
+    return read_purchases_csv(spark, f"{work}/purchases")
+
+
 def purchase_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the day folders of the purchase table, then count rows per partition."""
     from basketlens.plans import tables

@@ -17,10 +17,9 @@ piece lies inside one bucket and carries either
   lookup returns **exactly one row per purchase** with no per-purchase grouping, or
 * one row per covering block, for "every matching block counts" semantics.
 
-The interval side is derived from the block dimension and stays small (at most two
-pieces per block plus one per touched bucket).  It is broadcast only after its row
-count is checked against a limit; beyond it the join shuffles on the bucket with a
-salt that spreads a hot bucket over many tasks.
+The interval side is broadcast only after its rows and bytes are checked against a
+limit.  Beyond it each distinct address is looked up once, whatever the number of its
+purchases, and the purchases then join the answers on the address.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ from basketlens.functions.ipv4 import (FULL_MASK, block_size, cidr_network_numbe
 DEFAULT_SHIFT = 16
 BROADCAST_ROWS_CONF = "basketlens.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
-SALTS_CONF = "basketlens.join.salts"
-DEFAULT_SALTS = 32
+BROADCAST_BYTES_CONF = "basketlens.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 BUCKET = "_bucket"
 
 
@@ -47,13 +46,17 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, never more than the limit + 1)."""
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` is within the broadcast limits for rows and bytes.
 
-
-def _salt_count(spark: SparkSession) -> int:
-    return int(spark.conf.get(SALTS_CONF, str(DEFAULT_SALTS)))
+    Looks at no more than the limit + 1 rows; text counts with its length, other values with eight bytes.
+    """
+    spark = df.sparkSession
+    limit = broadcast_row_limit(spark) if max_rows is None else max_rows
+    widths = [F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.simpleString() == "string" else F.lit(8)
+              for f in df.schema.fields]
+    width = sum(widths[1:], widths[0]).cast("long")
+    rows, size = df.select(width.alias("width")).limit(limit + 1).agg(F.count(F.lit(1)), F.sum("width")).first()
+    return rows <= limit and (size or 0) <= int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def bucket_of(point: Column, shift: int = DEFAULT_SHIFT) -> Column:
@@ -67,28 +70,21 @@ def explode_buckets(ranges: DataFrame, lo: str, hi: str, shift: int = DEFAULT_SH
                                                           bucket_of(F.col(hi), shift))))
 
 
-def _bucket_join(points: DataFrame, buckets: DataFrame, point: str, lo: str, hi: str,
-                 how: str, shift: int, broadcast: bool | None) -> DataFrame:
-    """Join points to bucketed intervals on the bucket id plus ``lo <= point <= hi``."""
-    spark = points.sparkSession
-    if broadcast is None:
-        broadcast = fits_broadcast(buckets)
-    p = points.withColumn("_pbucket", bucket_of(F.col(point), shift))
-    if broadcast:
-        right = F.broadcast(buckets.withColumnRenamed(BUCKET, "_rbucket"))
-        cond = F.col("_pbucket") == F.col("_rbucket")
-    else:
-        # Shuffle join: a hot bucket would land in one task, so each point row gets
-        # a salt taken from a hash of its content and the interval rows are copied
-        # once per salt value.  AQE's skew-join splitting covers exact repeats.
-        n = _salt_count(spark)
-        p = p.withColumn("_psalt", F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(n)))
-        right = (buckets.withColumnRenamed(BUCKET, "_rbucket")
-                 .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))))
-        cond = (F.col("_pbucket") == F.col("_rbucket")) & (F.col("_psalt") == F.col("_rsalt"))
-    cond = cond & F.col(point).between(F.col(lo), F.col(hi))
-    joined = p.join(right, cond, how)
-    return joined.drop("_pbucket", "_rbucket", "_psalt", "_rsalt")
+def _broadcast_join(points: DataFrame, buckets: DataFrame, point: str, lo: str, hi: str,
+                    how: str, shift: int) -> DataFrame:
+    on = (bucket_of(F.col(point), shift) == F.col(BUCKET)) & F.col(point).between(F.col(lo), F.col(hi))
+    return points.join(F.broadcast(buckets), on, how).drop(BUCKET)
+
+
+def _with_answers(points: DataFrame, answers: DataFrame, point: str, how: str) -> DataFrame:
+    """Give each row the answers found for its point (column ``_asked``).
+
+    Rows without a point match nothing; they get a key per scan task, since equal keys
+    would bring them all into one task.
+    """
+    key = F.coalesce(F.col(point), -1 - F.spark_partition_id())
+    return (points.withColumn("_key", key).join(answers, F.col("_key") == F.col("_asked"), how)
+            .drop("_key", "_asked"))
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
@@ -99,8 +95,12 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: st
     Works for any intervals, overlapping or not.  A point has exactly one bucket, so
     a pair is never produced twice.  Column names of the two sides must not clash.
     """
-    return _bucket_join(points, explode_buckets(ranges, lo, hi, shift), point, lo, hi,
-                        how, shift, broadcast)
+    buckets = explode_buckets(ranges, lo, hi, shift)
+    if fits_broadcast(buckets) if broadcast is None else broadcast:
+        return _broadcast_join(points, buckets, point, lo, hi, how, shift)
+    asked = points.select(F.col(point).alias("_asked")).distinct()
+    on = (bucket_of(F.col("_asked"), shift) == F.col(BUCKET)) & F.col("_asked").between(F.col(lo), F.col(hi))
+    return _with_answers(points, asked.join(buckets, on).drop(BUCKET), point, how)
 
 
 def usable_blocks(networks: DataFrame, network: str = "network") -> DataFrame:
@@ -203,6 +203,29 @@ def covering_block_intervals(blocks: DataFrame, payload: Sequence[str], network:
     return intervals, covers
 
 
+def _holding_intervals(points: DataFrame, intervals: DataFrame, point: str, shift: int) -> DataFrame:
+    """Each distinct point (``_asked``) with the one disjoint interval that holds it.
+
+    Points and interval starts of a bucket are put in one order: the last start up to a
+    point belongs to the only interval that can hold it.  A bucket has at most 2^shift
+    different points and as many starts, so no task grows with the purchases or with the
+    number of blocks in one network.
+    """
+    payload = F.struct(*[F.col(c) for c in intervals.columns if c != BUCKET])
+    starts = intervals.select(F.col(BUCKET), F.greatest("range_start", F.shiftleft(BUCKET, shift)).alias("_asked"),
+                              payload.alias("_interval"), F.lit(False).alias("_is_point"))
+    asked = (points.select(F.col(point).alias("_asked")).where(F.col("_asked").isNotNull()).distinct()
+             .select(bucket_of(F.col("_asked"), shift).alias(BUCKET), "_asked",
+                     F.lit(None).cast(starts.schema["_interval"].dataType).alias("_interval"),
+                     F.lit(True).alias("_is_point")))
+    in_order = (Window.partitionBy(BUCKET).orderBy("_asked", "_is_point")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (starts.unionByName(asked)
+            .withColumn("_interval", F.last("_interval", ignorenulls=True).over(in_order))
+            .where(F.col("_is_point") & (F.col("_asked") <= F.col("_interval.range_end")))
+            .select("_asked", "_interval.*"))
+
+
 def lookup_interval(facts: DataFrame, intervals: DataFrame, point: str,
                     shift: int = DEFAULT_SHIFT, broadcast: bool | None = None,
                     keep_bounds: bool = False) -> DataFrame:
@@ -211,10 +234,8 @@ def lookup_interval(facts: DataFrame, intervals: DataFrame, point: str,
     Exactly one output row per input row: intervals never overlap, and a row whose
     point is NULL or outside every interval gets NULL payload columns.
     """
-    out = _bucket_join(facts, intervals, point, "range_start", "range_end", "left", shift, broadcast)
+    if fits_broadcast(intervals) if broadcast is None else broadcast:
+        out = _broadcast_join(facts, intervals, point, "range_start", "range_end", "left", shift)
+    else:
+        out = _with_answers(facts, _holding_intervals(facts, intervals, point, shift), point, "left")
     return out if keep_bounds else out.drop("range_start", "range_end")
-
-
-def interval_rows(intervals: DataFrame) -> DataFrame:
-    """The disjoint intervals without bucket ids (each interval lies in one bucket)."""
-    return intervals.drop(BUCKET)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.ipv4 import is_ipv4
 from basketlens.functions.money import cents, exact_sum, money_from_cents
+from basketlens.operators.ranges import materialize
 
 CAT, NAME = "product_category", "product_name"
 
@@ -77,14 +78,17 @@ def buyer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def category_mix_by_country(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each country's share of its spending per category, as (country, category, share)."""
+    """Each country's share of its spending per category, as (country, category, share).
+
+    Purchases without a category count under the empty name.
+    """
     from basketlens.plans.geo import country_category_spending
-    per = country_category_spending(purchases, networks, countries).where(
-        F.col("country_name").isNotNull() & (F.col("country_name") != "") & F.col("spending").isNotNull())
-    from pyspark.sql.window import Window
-    total = F.sum("spending").over(Window.partitionBy("country_name"))
-    return per.select(F.col("country_name").alias("country"), F.coalesce(F.col(CAT), F.lit("")).alias(CAT),
-                      (F.col("spending") / total).alias("share"))
+    per = (country_category_spending(purchases, networks, countries)
+           .where((F.col("country_name") != "") & F.col("spending").isNotNull())
+           .groupBy(F.col("country_name").alias("country"), F.coalesce(F.col(CAT), F.lit("")).alias(CAT))
+           .agg(F.sum("spending").alias("spending")))
+    total = F.sum("spending").over(Window.partitionBy("country"))
+    return per.select("country", CAT, F.coalesce(F.try_divide("spending", total), F.lit(0.0)).alias("share"))
 
 
 def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame, countries: DataFrame,
@@ -98,9 +102,8 @@ def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StringIndexer
     from pyspark.ml.functions import array_to_vector
-    from pyspark.sql.window import Window
 
-    mix = category_mix_by_country(purchases, networks, countries)
+    mix = materialize(category_mix_by_country(purchases, networks, countries))  # read several times below
     indexed = StringIndexer(inputCol=CAT, outputCol="_ci").fit(mix).transform(mix)
     width = int(indexed.agg(F.max("_ci")).first()[0] or 0) + 1
     dense = (indexed.groupBy("country")
@@ -118,23 +121,24 @@ def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame,
 def forecast_daily_category_purchases(purchases: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Next ``horizon_days`` daily purchase counts per category from a least-squares trend.
 
-    Each category's observed daily counts are fitted with ``regr_slope`` and
-    ``regr_intercept`` (one aggregate pass, no Python), then extended past the last
-    observed day.  Forecasts are floored at zero.
+    Every category is fitted over all days of the table, days without purchases counting
+    as 0, and extended past the table's last day, so forecasts of all categories cover the
+    same days.  Forecasts are floored at zero.
     """
     dated = purchases.where(F.col("purchase_date").isNotNull())
-    daily = (dated.groupBy(CAT, F.to_date("purchase_date").alias("day"))
-             .agg(F.count(F.lit(1)).alias("purchases")))
-    epoch = F.lit("1970-01-01").cast("date")
-    x = F.datediff(F.col("day"), epoch).cast("double")
-    fit = (daily.groupBy(CAT)
-           .agg(F.regr_slope(F.col("purchases").cast("double"), x).alias("slope"),
-                F.regr_intercept(F.col("purchases").cast("double"), x).alias("intercept"),
-                F.avg("purchases").alias("mean_daily"), F.max("day").alias("last_day"),
-                F.count(F.lit(1)).alias("observed_days")))
-    ahead = fit.withColumn("forecast_day", F.explode(F.sequence(F.date_add("last_day", 1),
-                                                                 F.date_add("last_day", horizon_days))))
-    xf = F.datediff(F.col("forecast_day"), epoch).cast("double")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * xf, F.col("mean_daily"))
-    return ahead.select(CAT, "forecast_day", F.greatest(trend, F.lit(0.0)).alias("forecast_purchases"),
-                        "observed_days")
+    daily = materialize(dated.groupBy(CAT, F.to_date("purchase_date").alias("day"))
+                        .agg(F.count(F.lit(1)).alias("purchases")))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    all_days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    blank = daily.select(CAT).distinct().select(CAT, F.explode(all_days).alias("day"), F.lit(0).cast("long").alias("purchases"))
+    filled = daily.unionByName(blank).groupBy(CAT, "day").agg(F.sum("purchases").alias("purchases"))
+    x = F.datediff("day", F.lit(last).cast("date")).cast("double")
+    y = F.col("purchases").cast("double")
+    fit = (filled.groupBy(CAT)
+           .agg(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+                F.avg("purchases").alias("mean_daily"),
+                F.count_if(F.col("purchases") > 0).alias("observed_days")))
+    ahead = fit.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("_ahead"), F.col("mean_daily"))
+    return ahead.select(CAT, F.date_add(F.lit(last).cast("date"), F.col("_ahead")).alias("forecast_day"),
+                        F.greatest(trend, F.lit(0.0)).alias("forecast_purchases"), "observed_days")

@@ -15,6 +15,8 @@ size-checked broadcast join that never shuffles the purchase table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,9 +24,10 @@ from pyspark.sql.window import Window
 from basketlens.functions.ipv4 import (block_size, cidr_first_host, cidr_has_host_bits,
                                        cidr_last_host, cidr_network_number, cidr_prefix_length,
                                        ipv4_to_number, is_cidr, prefix_mask)
-from basketlens.functions.money import cents, exact_sum, money_from_cents
+from basketlens.functions.money import cents, money_from_cents
 from basketlens.operators.ranges import (BUCKET, DEFAULT_SHIFT, best_block_intervals,
-                                         covering_block_intervals, fits_broadcast, lookup_interval)
+                                         covering_block_intervals, fits_broadcast, lookup_interval,
+                                         materialize, usable_blocks)
 from basketlens.operators.ranking import rank_per_group, top_k
 
 IP_NUMBER = "_ip_number"
@@ -91,94 +94,105 @@ def purchases_with_country(purchases: DataFrame, networks: DataFrame, countries:
     return looked.select(*cols, "country")
 
 
-def purchases_with_block(purchases: DataFrame, networks: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Every purchase row plus the payload of its narrowest block (NULLs when none)."""
-    looked = lookup_interval(with_ip_number(purchases), block_intervals(networks), IP_NUMBER,
-                             broadcast=broadcast)
-    return looked.drop(IP_NUMBER)
+def located_totals(purchases: DataFrame, intervals: DataFrame, keys: Sequence[str] = (),
+                   keep_bounds: bool = False) -> DataFrame:
+    """Partial sums ``purchases`` and ``_cents`` with ``keys`` and the payload of their interval.
+
+    Small interval tables are broadcast to the purchases.  Beyond that, purchases are first
+    summed per address, so that a busy address is looked up and shuffled once.
+    """
+    rows = with_ip_number(purchases).select(IP_NUMBER, *keys, F.lit(1).cast("long").alias("purchases"),
+                                            cents("price").alias("_cents"))
+    small = fits_broadcast(intervals)
+    if not small:
+        rows = (rows.groupBy(IP_NUMBER, *keys)
+                .agg(F.sum("purchases").alias("purchases"), F.sum("_cents").alias("_cents")))
+    return lookup_interval(rows, intervals, IP_NUMBER, broadcast=small, keep_bounds=keep_bounds)
+
+
+def _summed(totals: DataFrame, *by) -> DataFrame:
+    return totals.groupBy(*by).agg(F.sum("purchases").alias("purchases"),
+                                   money_from_cents(F.sum("_cents")).alias("spending"))
+
+
+# The reports below take ``intervals``, the table of ``country_intervals`` or ``block_intervals``,
+# so that several reports of one run can share it; without it each builds its own.
 
+def _in_countries(purchases, networks, countries, intervals, keys=()) -> DataFrame:
+    intervals = country_intervals(networks, countries) if intervals is None else intervals
+    return located_totals(purchases, intervals, keys).where(F.col("country").isNotNull())
 
-def spending_by_country(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
+
+def spending_by_country(purchases: DataFrame, networks: DataFrame, countries: DataFrame,
+                        intervals: DataFrame | None = None) -> DataFrame:
     """Purchases and exact spending per country (best named block); purchases without one dropped."""
-    slim = purchases.select("ip_address", "price")
-    return (purchases_with_country(slim, networks, countries).where(F.col("country").isNotNull())
-            .groupBy("country").agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending")))
+    return _summed(_in_countries(purchases, networks, countries, intervals), "country")
 
 
 def top_countries_by_spending(purchases: DataFrame, networks: DataFrame, countries: DataFrame,
-                              k: int = 10) -> DataFrame:
+                              k: int = 10, intervals: DataFrame | None = None) -> DataFrame:
     """The k countries with the highest spending, each purchase counted for one country at most."""
-    slim = purchases.select("ip_address", "price")
-    sums = (purchases_with_country(slim, networks, countries).where(F.col("country").isNotNull())
-            .groupBy("country").agg(F.sum(cents("price")).alias("_cents")))
+    sums = (_in_countries(purchases, networks, countries, intervals)
+            .groupBy("country").agg(F.sum("_cents").alias("_cents")))
     best = top_k(sums, [F.col("_cents").desc_nulls_last()], k, tie_break=["country"])
     return best.select("country", money_from_cents(F.col("_cents")).alias("total_spending"))
 
 
 def approx_distinct_buyers_per_country(purchases: DataFrame, networks: DataFrame, countries: DataFrame,
-                                       rsd: float = 0.01) -> DataFrame:
+                                       rsd: float = 0.01, intervals: DataFrame | None = None) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyer addresses per country (relative SD ``rsd``)."""
-    slim = purchases.select("ip_address")
-    return (purchases_with_country(slim, networks, countries).where(F.col("country").isNotNull())
-            .groupBy("country")
+    return (_in_countries(purchases, networks, countries, intervals, ["ip_address"]).groupBy("country")
             .agg(F.approx_count_distinct("ip_address", rsd).cast("double").alias("buyers_estimate")))
 
 
-def _located(purchases: DataFrame, networks: DataFrame, countries: DataFrame, cols: list[str]) -> DataFrame:
-    """Purchases with their best block's location row (inner: unlocated purchases dropped)."""
-    blocked = purchases_with_block(purchases.select(*cols), networks)
-    return blocked.join(small_dimension(countries), "geoname_id")
+def _in_blocks(purchases, networks, intervals, keys=()) -> DataFrame:
+    return located_totals(purchases, block_intervals(networks) if intervals is None else intervals, keys)
 
 
-def country_category_spending(purchases, networks, countries) -> DataFrame:
-    located = _located(purchases, networks, countries, ["ip_address", "price", "product_category"])
-    return (located.groupBy("country_name", "product_category")
-            .agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending")))
+def country_category_spending(purchases, networks, countries, intervals=None) -> DataFrame:
+    located = _in_blocks(purchases, networks, intervals, ["product_category"]).join(small_dimension(countries), "geoname_id")
+    return _summed(located, "country_name", "product_category")
 
 
-def continent_spending(purchases, networks, countries) -> DataFrame:
-    located = _located(purchases, networks, countries, ["ip_address", "price"])
+def continent_spending(purchases, networks, countries, intervals=None) -> DataFrame:
+    located = _in_blocks(purchases, networks, intervals).join(small_dimension(countries), "geoname_id")
     return (located.groupBy("continent_code")
-            .agg(F.min("continent_name").alias("continent_name"), F.count(F.lit(1)).alias("purchases"),
-                 exact_sum("price").alias("spending")))
+            .agg(F.min("continent_name").alias("continent_name"), F.sum("purchases").alias("purchases"),
+                 money_from_cents(F.sum("_cents")).alias("spending")))
 
 
-def union_member_spending(purchases, networks, countries) -> DataFrame:
+def union_member_spending(purchases, networks, countries, intervals=None) -> DataFrame:
     """Spending split into member, other and unknown locations, with each group's share of purchases."""
-    blocked = purchases_with_block(purchases.select("ip_address", "price"), networks)
     flags = small_dimension(countries.select("geoname_id", "is_in_european_union"))
-    located = blocked.join(flags, "geoname_id", "left")
+    located = _in_blocks(purchases, networks, intervals).join(flags, "geoname_id", "left")
     group = (F.when(F.col("is_in_european_union") == 1, "member")
              .when(F.col("is_in_european_union") == 0, "other").otherwise("unknown"))
-    per_group = (located.groupBy(group.alias("buyer_group"))
-                 .agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending")))
+    per_group = _summed(located, group.alias("buyer_group"))
     # At most three rows: the share's window is over the groups, not the purchases.
     return per_group.withColumn("share", F.col("purchases") / F.sum("purchases").over(Window.partitionBy()))
 
 
-def proxy_satellite_purchases(purchases, networks) -> DataFrame:
-    blocked = purchases_with_block(purchases.select("ip_address", "price"), networks)
+def proxy_satellite_purchases(purchases, networks, intervals=None) -> DataFrame:
     kind = (F.when(F.col("is_anonymous_proxy") == 1, "proxy")
             .when(F.col("is_satellite_provider") == 1, "satellite"))
-    return (blocked.withColumn("kind", kind).where(F.col("kind").isNotNull())
-            .groupBy("kind").agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending")))
+    return _summed(_in_blocks(purchases, networks, intervals).withColumn("kind", kind)
+                   .where(F.col("kind").isNotNull()), "kind")
 
 
-def registered_country_spending(purchases, networks, countries) -> DataFrame:
+def registered_country_spending(purchases, networks, countries, intervals=None) -> DataFrame:
     """Spending per country of the block's location, or of its registered country when missing."""
-    blocked = purchases_with_block(purchases.select("ip_address", "price"), networks)
-    located = (blocked.withColumn("_loc", F.coalesce("geoname_id", "registered_country_geoname_id"))
-               .join(small_dimension(countries.select(F.col("geoname_id").alias("_loc"), "country_name")), "_loc"))
-    return (located.groupBy("country_name")
-            .agg(F.count(F.lit(1)).alias("purchases"), exact_sum("price").alias("spending")))
-
-
-def top_products_per_country(purchases, networks, countries, n: int = 3) -> DataFrame:
-    located = _located(purchases.where(F.col("product_name").isNotNull()), networks, countries,
-                       ["ip_address", "product_name"])
-    named = located.where(F.col("country_name").isNotNull() & (F.col("country_name") != ""))
-    counts = (named.groupBy(F.col("country_name").alias("country"), "product_name")
-              .agg(F.count(F.lit(1)).alias("purchases_count")))
+    names = small_dimension(countries.select(F.col("geoname_id").alias("_loc"), "country_name"))
+    located = (_in_blocks(purchases, networks, intervals)
+               .withColumn("_loc", F.coalesce("geoname_id", "registered_country_geoname_id")).join(names, "_loc"))
+    return _summed(located, "country_name")
+
+
+def top_products_per_country(purchases, networks, countries, n: int = 3, intervals=None) -> DataFrame:
+    named = countries.where(F.col("country_name").isNotNull() & (F.col("country_name") != ""))
+    located = (_in_blocks(purchases.where(F.col("product_name").isNotNull()), networks, intervals, ["product_name"])
+               .join(small_dimension(named), "geoname_id"))
+    counts = (located.groupBy(F.col("country_name").alias("country"), "product_name")
+              .agg(F.sum("purchases").alias("purchases_count")))
     return rank_per_group(counts, ["country"], [F.col("purchases_count").desc()], n)
 
 
@@ -197,10 +211,9 @@ def purchase_block_matches(purchases: DataFrame, networks: DataFrame, broadcast:
 
 def _interval_totals(purchases: DataFrame, intervals: DataFrame) -> DataFrame:
     """Purchases and cents per disjoint interval: the fact table meets the intervals once."""
-    facts = with_ip_number(purchases.select("ip_address", "price"))
-    located = lookup_interval(facts, intervals, IP_NUMBER, keep_bounds=True)
+    located = located_totals(purchases, intervals, keep_bounds=True)
     return (located.where(F.col("range_start").isNotNull()).groupBy("range_start")
-            .agg(F.count(F.lit(1)).alias("purchases"), F.sum(cents("price")).alias("_cents")))
+            .agg(F.sum("purchases").alias("purchases"), F.sum("_cents").alias("_cents")))
 
 
 def network_purchase_totals(purchases: DataFrame, networks: DataFrame) -> DataFrame:
@@ -213,6 +226,22 @@ def network_purchase_totals(purchases: DataFrame, networks: DataFrame) -> DataFr
                  money_from_cents(F.sum("_cents")).alias("spending")))
 
 
+def network_purchase_density(purchases: DataFrame, networks: DataFrame) -> DataFrame:
+    """Purchases per usable address of every distinct block, and how many times the average that is.
+
+    Blocks without purchases are listed too; blocks far above the average carry abnormal traffic.
+    """
+    blocks = (usable_blocks(networks.select("network").distinct())
+              .select("network", (F.col("_hi") - F.col("_lo") + 1).alias("addresses")))
+    totals = network_purchase_totals(purchases, networks).select("network", "purchases")
+    counted = materialize(blocks.join(totals, "network", "left")
+                          .select("network", "addresses", F.coalesce("purchases", F.lit(0)).alias("purchases")))
+    bought, held = counted.agg(F.sum("purchases"), F.sum(F.col("addresses").cast("double"))).first()
+    average = F.lit(bought / held if bought else None).cast("double")
+    density = F.col("purchases") / F.col("addresses")
+    return counted.select("*", density.alias("purchases_per_address"), (density / average).alias("times_average"))
+
+
 def spending_per_matching_block(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
     """Exact cents per country name where every (purchase, block, location) triple counts."""
     intervals, covers = covering_block_intervals(networks.select("network", "geoname_id"),

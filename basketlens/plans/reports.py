@@ -49,6 +49,44 @@ def category_product_count_lists(purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products"), F.array_join(text, ",").alias("product_counts")))
 
 
+def unpack_product_count_lists(lists: DataFrame) -> DataFrame:
+    """Turn ``name:count,name:count,...`` texts back into one row per product.
+
+    An item ends at the first colon that is followed by digits and then a comma or the end
+    of the text, so names may hold colons and commas themselves.
+    """
+    item = F.lit(r"(?s)(.*?):([0-9]{1,18})(?:,|\z)")
+    text = F.col("product_counts")
+    items = F.arrays_zip(F.regexp_extract_all(text, item, F.lit(1)).alias("name"),
+                         F.regexp_extract_all(text, item, F.lit(2)).alias("count"))
+    return (lists.select(CAT, F.explode(items).alias("item"))
+            .select(CAT, F.col("item.name").alias(NAME), F.col("item.count").cast("long").alias("purchases_count")))
+
+
+def weekly_product_trends(purchases: DataFrame) -> DataFrame:
+    """Each product's purchases and share of all purchases per week (from Monday), next to the week before.
+
+    A product is listed in the weeks in which it was bought and in the week after each, up to the last week.
+    """
+    week = F.date_sub(F.next_day(F.to_date("purchase_date"), "Mon"), 7)
+    counts = (purchases.where(F.col(NAME).isNotNull() & F.col("purchase_date").isNotNull())
+              .groupBy(NAME, week.alias("week_start")).agg(F.count(F.lit(1)).alias("purchases")))
+    weeks = counts.groupBy("week_start").agg(F.sum("purchases").alias("total"))
+    last = weeks.agg(F.max("week_start")).first()[0]
+    none = F.lit(0).cast("long")
+    both = (counts.withColumn("previous_purchases", none)
+            .unionByName(counts.select(NAME, F.date_add("week_start", 7).alias("week_start"),
+                                       none.alias("purchases"), F.col("purchases").alias("previous_purchases")))
+            .where(F.col("week_start") <= F.lit(last))
+            .groupBy(NAME, "week_start").agg(F.sum("purchases").alias("purchases"),
+                                             F.sum("previous_purchases").alias("previous_purchases")))
+    before = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("total").alias("previous_total"))
+    return (both.join(weeks, "week_start", "left").join(before, "week_start", "left")
+            .select(NAME, "week_start", "purchases", "previous_purchases",
+                    (F.col("purchases") / F.col("total")).alias("share"),
+                    (F.col("previous_purchases") / F.col("previous_total")).alias("previous_share")))
+
+
 def category_ranking(purchases: DataFrame) -> DataFrame:
     """Number categories 1..n by purchases, descending; equal counts in category order.
 

@@ -71,29 +71,48 @@ def purchases_for_days(purchases: DataFrame, days: Iterable) -> DataFrame:
     return purchases.where(day_filter(days))
 
 
+# Marks for what would break a comma-delimited line; every mark starts with a backslash.
+NULL_MARK = "\\N"
+LINE_MARKS = {",": "\\c", "\n": "\\n"}
+
+
+def _to_field(name: str) -> Column:
+    text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for char, mark in LINE_MARKS.items():
+        text = F.replace(text, F.lit(char), F.lit(mark))
+    return F.coalesce(text, F.lit(NULL_MARK))
+
+
+def _from_field(field: Column) -> Column:
+    def plain(part: Column) -> Column:
+        for char, mark in LINE_MARKS.items():
+            part = F.replace(part, F.lit(mark), F.lit(char))
+        return part
+    # Doubled backslashes are cut out first, so that what follows them isn't taken for a mark.
+    text = F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+    return F.when(field != NULL_MARK, text)
+
+
+def write_purchases_csv(purchases: DataFrame, path: str) -> None:
+    """Save purchases as comma-delimited lines without a header, in ``year=/month=/day=`` folders.
+
+    Every value can be read back exactly; a row is always one line, so large files stay splittable.
+    """
+    value = F.concat_ws(",", *[_to_field(c) for c in schemas.EVENT_FIELDS.names])
+    write_partitioned(purchases.select(value.alias("value"), "year", "month", "day"), path, fmt="text")
+
+
 def read_purchases_csv(spark: SparkSession, path: str, layout: str = "key_value",
                        days: Iterable | None = None) -> DataFrame:
-    """Headerless, unquoted purchase CSV under day folders.
+    """Comma-delimited purchase lines without a header, with declared names and types.
 
-    ``layout="key_value"`` reads ``year=/month=/day=`` folders with partition
-    discovery.  ``layout="ymd"`` reads plain ``Y/m/d`` folders: the files are found
-    recursively and the day is taken from each file's path.
+    Day folders are ``year=/month=/day=`` (``layout="key_value"``) or plain ``Y/m/d``
+    (``"ymd"``).  Missing or unreadable fields are NULL.
     """
-    reader = spark.read.schema(schemas.EVENT_FIELDS).option("sep", ",").option("quote", "\u0000") \
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("mode", "PERMISSIVE")
-    if layout == "key_value":
-        df = reader.option("basePath", path).csv(path)
-        df = df.select(*[F.col(c) for c in schemas.EVENT_FIELDS.names],
-                       F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-    elif layout == "ymd":
-        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "[!._]*").csv(path)
-        parts = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/[^/]*$", 0)
-        df = df.select(*schemas.EVENT_FIELDS.names,
-                       F.regexp_extract(parts, r"^/([0-9]+)/", 1).try_cast("int").alias("year"),
-                       F.regexp_extract(parts, r"^/[0-9]+/([0-9]+)/", 1).try_cast("int").alias("month"),
-                       F.regexp_extract(parts, r"^/[0-9]+/[0-9]+/([0-9]+)/", 1).try_cast("int").alias("day"))
-    else:
-        raise ValueError(f"unknown layout {layout!r}")
+    lines = read_text_lines(spark, path, layout)
+    fields = F.split("value", ",", -1)
+    df = lines.select(*[_from_field(F.get(fields, i)).try_cast(f.dataType).alias(f.name)
+                        for i, f in enumerate(schemas.EVENT_FIELDS.fields)], "year", "month", "day")
     return purchases_for_days(df, days) if days is not None else df
 
 

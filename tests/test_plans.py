@@ -25,11 +25,12 @@ def test_country_lookup_is_a_broadcast_hash_join(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_shuffled_lookup_is_salted_hash_join(spark):
+def test_shuffled_lookup_asks_each_address_once_and_copies_no_interval(spark):
     purchases, networks, countries = _tables(spark)
     plan = _plan(spark, geo.purchases_with_country(purchases, networks, countries, broadcast=False))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "_psalt" in plan
+    assert "Generate" not in plan
+    assert "Window" in plan and "HashAggregate" in plan
 
 
 def test_every_block_report_has_no_cartesian_join(spark):
