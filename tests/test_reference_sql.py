@@ -24,6 +24,8 @@ BATCH_QUERIES = [
     "proxy_satellite_purchases", "registered_country_spending", "top_products_per_country",
     "buyer_sessions", "event_time_of_lines", "quarantine_bad_event_lines", "purchases_to_event_lines",
     "event_arrival_lag", "duplicate_deliveries",
+    "unpack_product_count_lists", "weekly_product_trends", "network_purchase_density",
+    "append_landed_files", "restore_purchases_from_files",
     # Jobs that write tables, streams or database rows and return what they wrote.
     "load_purchase_table", "purchase_partition_inventory", "overwrite_day_partitions",
     "merge_daily_category_totals", "land_purchase_events", "stream_load_purchase_table",
