@@ -268,6 +268,10 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.heavy_hitter_products(_p(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.products_bought_together(_p(spark, data_dir))
+
+
 def sample_purchases_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stratified_sample(_p(spark, data_dir), "product_category", 0.01)
 
@@ -350,6 +354,33 @@ def overwrite_day_partitions(spark: SparkSession, data_dir: str, days=("2025-03-
     return tables.overwrite_day_partitions(spark, name, read_event_lines(spark, data_dir), days)
 
 
+def refile_misplaced_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the purchase table: each purchase moves to the day of its time."""
+    from basketlens.plans import upkeep
+    work = _work(spark, "refile_misplaced_purchases")
+    upkeep.put_days(_p(spark, data_dir).hint("rebalance", "year", "month", "day"), work)
+    return upkeep.refile_misplaced_purchases(spark, work)
+
+
+def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the event lines in files of 700 lines, then merge them into few large ones."""
+    from basketlens.plans import upkeep
+    from basketlens.streaming.jobs import with_event_day
+    work = _work(spark, "compact_landed_files")
+    landed = with_event_day(read_event_lines(spark, data_dir)).hint("rebalance", "year", "month", "day")
+    upkeep.put_days(landed, work, "text", max_records_per_file=700)
+    return upkeep.compact_landed_files(spark, work)
+
+
+def reports_from_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run: land raw lines, load the purchase table, save the three reports."""
+    from basketlens.plans import exports, tables
+    work = _work(spark, "reports_from_event_lines")
+    tables.land_lines(read_event_lines(spark, data_dir), f"{work}/landed")
+    loaded = tables.load_purchase_table(spark, f"{work}/landed", _table_name("landed_lines", work))
+    return exports.reports_from_loaded_rows(loaded, read_networks(spark, data_dir), read_countries(spark, data_dir), work)
+
+
 def refresh_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketlens.plans import tables
     return tables.refresh_dimensions(spark, read_networks(spark, data_dir), read_countries(spark, data_dir),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlens.functions.ipv4 import ipv4_to_number
 from basketlens.functions.money import cents, exact_avg, exact_sum, money_from_cents
 from basketlens.operators.ranking import rank_per_group, rank_within, top_k
 
@@ -214,6 +215,25 @@ def top_buyer_addresses(purchases: DataFrame, k: int = 10) -> DataFrame:
     return best.select("ip_address", "purchases", money_from_cents(F.col("_cents")).alias("spending"))
 
 
+def products_bought_together(purchases: DataFrame) -> DataFrame:
+    """Pairs of products that the same addresses bought, with their lift.
+
+    A lift above 1 means that more buyers share the pair than chance would have it. Baskets
+    hold each product once, so the join grows with the products of a buyer, not the purchases.
+    """
+    baskets = (purchases.select(ipv4_to_number("ip_address").alias("buyer"), NAME)
+               .where(F.col("buyer").isNotNull() & F.col(NAME).isNotNull()).distinct())
+    buyers = baskets.groupBy(NAME).agg(F.count("*").alias("buyers"))
+    everyone = baskets.select(F.count_distinct("buyer")).scalar()
+    a, b = [baskets.select("buyer", F.col(NAME).alias(name)) for name in ("product_a", "product_b")]
+    pairs = (a.join(b, "buyer").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("buyers")))
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.select(F.col(NAME).alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"product_{side}")
+    lift = F.col("buyers").cast("double") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return pairs.select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift"))
+
+
 def daily_spending_anomalies(purchases: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Category-days whose count is more than ``threshold`` sample deviations from the mean.
 
