@@ -533,8 +533,11 @@ def upsert_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     made = {"top_10_categories_by_purchases": exports.top_categories_report(purchases),
             "top_products_for_each_category": exports.top_products_report(purchases),
             "top_countries_by_spending": exports.top_countries_report(purchases, networks, countries)}
+    work = _work(spark, "upsert_report_exports")
     rows = []
     for table, report in made.items():
+        report.write.parquet(f"{work}/{table}")
+        report = spark.read.schema(report.schema).parquet(f"{work}/{table}")
         for _ in range(2):
             exports.upsert_report(spark, report, table, db)
         stored = spark.read.jdbc(db.url, table, properties=db.properties).count()
