@@ -2,15 +2,16 @@
 
 Templates are short phrases and standard license notices. Every pair of neighbouring words
 of every text is joined with the templates' pairs; a match votes for the diagonal
-(place in the text minus place in the template). A copy of a template collects its votes on
-one diagonal, or on neighbouring ones where words were added or dropped.
+(place in the text minus place in the template). A whole copy of a template has all its
+votes on one diagonal. Where words were added or dropped they lie on neighbouring ones; then
+the matches are checked in order, and each place of the template counts once.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import let, lower_ascii, stored
@@ -27,23 +28,52 @@ NOTICES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
     "cc": "this work is licensed under a creative commons license",
 }
+# Words that a notice must hold, where other licenses share most of its wording.
+NAMES = {"mpl": "mozilla public", "cc": "creative commons"}
 MIN_SHARE = 0.75  # of a notice's word pairs
-NEAR = 3  # diagonals this close belong to one copy
+NEAR = 3  # words added or dropped between two matches of one copy
 
 
 def _template_pairs(spark) -> DataFrame:
-    """One row per word pair of each template; a few hundred rows, whatever the corpus."""
-    rows = [(label, name in PHRASES, i, len(words) - 1, words[i], words[i + 1])
-            for name, text in {**PHRASES, **NOTICES}.items() for label in [name.removesuffix("-named")]
-            for words in [re.split(BREAKS, text)] for i in range(len(words) - 1)]
-    table = spark.createDataFrame(rows, "label string, base boolean, place int, pairs int, one string, two string")
-    return table.withColumn("pair", F.xxhash64("one", "two")).withColumn("template", F.concat_ws(":", "label", "pairs"))
+    """One row per word pair of each template; a few hundred rows, whatever the corpus.
+
+    ``whole`` templates must stand word by word. The pair of a license's name weighs as much
+    as all pairs together, so that no other pairs make up for it; ``extra`` is what it adds.
+    """
+    templates = [(label, True, True, text) for label, text in PHRASES.items()]
+    templates += [(name.removesuffix("-named"), False, False, text) for name, text in NOTICES.items()]
+    rows = []
+    for template, (label, base, whole, text) in enumerate(templates):
+        words = re.split(BREAKS, text)
+        pairs, name = len(words) - 1, None if whole else NAMES.get(label)
+        for i, pair in enumerate(zip(words, words[1:])):
+            rows.append((template, label, base, whole, i, pairs, pairs if " ".join(pair) == name else 1, pairs - 1 if name else 0, *pair))
+    table = spark.createDataFrame(rows, "template int, label string, base boolean, whole boolean, place int, pairs int, weight int, extra int, one string, two string")
+    return table.withColumn("pair", F.xxhash64("one", "two"))
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BREAKS), "")
 
 
+def _best_copy(matches: Column, pairs: Column) -> Column:
+    """Greatest weight of matches (at, place, weight) that follow each other in text and template alike."""
+    none = F.array().cast("array<struct<at:int,place:int,weight:int>>")
+
+    def step(state: Column, match: Column) -> Column:
+        def follows(before: Column) -> Column:
+            moved = (match["at"] - match["place"]) - (before["at"] - before["place"])
+            return (before["at"] < match["at"]) & (before["place"] < match["place"]) & (F.abs(moved) <= NEAR)
+
+        before = F.array_max(F.transform(F.filter(state["recent"], follows), lambda m: m["weight"]))
+        return let(match["weight"] + F.coalesce(before, F.lit(0)), lambda weight: F.struct(
+            F.concat(F.filter(state["recent"], lambda m: m["at"] >= match["at"] - pairs - NEAR),
+                     F.array(F.struct(match["at"].alias("at"), match["place"].alias("place"), weight.alias("weight")))).alias("recent"),
+            F.greatest(state["best"], weight).alias("best")))
+
+    return F.aggregate(F.sort_array(matches), F.struct(none.alias("recent"), F.lit(0).alias("best")), step)["best"]
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score per document row.
 
@@ -60,16 +90,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             .join(templates, "pair", "left").filter("label is not null or coalesce(at, 0) = 0").drop("pair"))
     hits = stored(hits, "license-hits")
 
-    by_diagonal = (hits.filter("label is not null").withColumn("diagonal", F.col("at") - F.col("place"))
-                   .groupBy("row_id", "template", "label", "base", "pairs", "diagonal")
-                   .agg(F.count_distinct("place").alias("votes")))
-    along = Window.partitionBy("row_id", "template").orderBy("diagonal")
-    apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal", 1, -10**6).over(along) > NEAR)
-    copies = (by_diagonal.withColumn("copy", F.sum(apart.cast("int")).over(along))
-              .groupBy("row_id", "template", "label", "base", "pairs", "copy")
-              .agg(F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"), F.min("diagonal").cast("long").alias("start")))
-    # A phrase must stand whole; a notice may lack some of its words.
-    copies = copies.filter((F.col("base") & (F.col("share") == 1)) | (~F.col("base") & (F.col("share") >= MIN_SHARE)))
+    matches = hits.filter("label is not null")
+    whole = (matches.filter("whole").groupBy("row_id", "template", "label", "base", "pairs", (F.col("at") - F.col("place")).alias("start"))
+             .agg(F.count("*").alias("votes")).filter("votes = pairs")
+             .select("row_id", "label", "base", F.lit(1.0).alias("share"), F.col("start").cast("long").alias("start")))
+    # A notice may lack some of its words. Only texts that hold enough of them anywhere are checked in order.
+    notices = (matches.filter("not whole").groupBy("row_id", "template", "label", "base", "pairs", "extra")
+               .agg(F.collect_list(F.struct("at", "place", "weight")).alias("matches"))
+               .filter(F.size(F.array_distinct("matches.place")) >= MIN_SHARE * F.col("pairs"))
+               .withColumn("share", (_best_copy(F.col("matches"), F.col("pairs")) - F.col("extra")) / F.col("pairs"))
+               .filter(F.col("share") >= MIN_SHARE)
+               .select("row_id", "label", "base", "share", F.lit(None).cast("long").alias("start")))
+    copies = whole.unionByName(notices)
     joined = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
     base = lambda value: F.when(F.col("base"), value)
     found = copies.groupBy("row_id").agg(
