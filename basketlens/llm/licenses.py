@@ -28,12 +28,28 @@ NOTICES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
     "cc": "this work is licensed under a creative commons license",
 }
+# Names that make a notice after "under", "under the" or "under a", or as a license identifier; they must stand whole.
+SHORT_NAMES = {
+    "apache": ("apache license 2", "apache license v2", "apache license version 2", "apache 2", "apache v2"),
+    "mit": ("mit license",),
+    "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "mpl": ("mozilla public license", "mpl 2", "mpl v2"),
+    "cc": ("creative commons",),
+}
+LEADS = ("under", "under the", "under a", "spdx license identifier")
 # Words that a notice must hold, where other licenses share most of its wording.
 NAMES = {"mpl": "mozilla public", "cc": "creative commons"}
 MIN_SHARE = 0.75  # of a notice's word pairs
 NEAR = 3  # words added or dropped between two matches of one copy
 
 
+def short_notices() -> dict[str, list[str]]:
+    """The short wordings of each label."""
+    notices = {label: [f"{lead} {name}" for lead in LEADS for name in names] for label, names in SHORT_NAMES.items()}
+    notices["mit"].append("spdx license identifier mit")
+    return notices
+
+
 def _template_pairs(spark) -> DataFrame:
     """One row per word pair of each template; a few hundred rows, whatever the corpus.
 
@@ -41,6 +57,7 @@ def _template_pairs(spark) -> DataFrame:
     as all pairs together, so that no other pairs make up for it; ``extra`` is what it adds.
     """
     templates = [(label, True, True, text) for label, text in PHRASES.items()]
+    templates += [(label, False, True, text) for label, texts in short_notices().items() for text in texts]
     templates += [(name.removesuffix("-named"), False, False, text) for name, text in NOTICES.items()]
     rows = []
     for template, (label, base, whole, text) in enumerate(templates):
