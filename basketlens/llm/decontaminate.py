@@ -3,11 +3,13 @@
 An item of n characters may differ by up to n / 16 edits. Cut into one piece more than
 that, at least one piece survives any such edits unchanged (pigeonhole). An automaton
 finds exact pieces in one pass over each text, and Myers' bit-parallel distance confirms
-the neighbourhood of each hit.
+the neighbourhood of each hit. Short items must stand unchanged between word borders.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 16
-MIN_CHARS = 24  # shorter items say too little to tell a leak from chance
+EXACT_BELOW = 24  # characters; with an edit, a shorter item would say something else
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese letters: these scripts set no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 BLOCK_CHARS = 20_000_000  # characters of items that one pass holds in memory
 
 
@@ -26,6 +30,16 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _in_word(char: str) -> bool:
+    """Letters, marks, digits and underscores of scripts that part words by blanks."""
+    return (char == "_" or unicodedata.category(char)[0] in "LMN") and not UNSPACED.match(char)
+
+
+def between_borders(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither starts nor ends within a word."""
+    return not any(0 < at < len(text) and _in_word(text[at - 1]) and _in_word(text[at]) for at in (start, end))
+
+
 def edit_distance(pattern: str, text: str) -> int:
     """Fewest edits that turn ``pattern`` into some part of ``text`` (Myers, one column per character)."""
     length = len(pattern)
@@ -52,7 +66,7 @@ class PassageFinder:
 
     def __init__(self, items: list[str]):
         self.items = items
-        self.budgets = [len(text) // CHARS_PER_EDIT for text in items]
+        self.budgets = [len(text) // CHARS_PER_EDIT if len(text) >= EXACT_BELOW else 0 for text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (text, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -68,10 +82,15 @@ class PassageFinder:
         """Item number to least distance, for every item that the text holds."""
         if not self.items:
             return {}
+        found: dict[int, int] = {}
         spans: dict[int, list[list[int]]] = {}
         for end, (size, owners) in self.automaton.iter(text):
             for item, offset in owners:
                 budget = self.budgets[item]
+                if not budget:
+                    if item not in found and between_borders(text, end + 1 - size, end + 1):
+                        found[item] = 0
+                    continue
                 low = max(0, end + 1 - size - offset - budget)
                 high = low + len(self.items[item]) + 2 * budget
                 known = spans.setdefault(item, [])
@@ -79,7 +98,6 @@ class PassageFinder:
                     known[-1][1] = max(high, known[-1][1])
                 else:
                     known.append([low, high])
-        found = {}
         for item, windows in spans.items():
             distance = min(0 if self.items[item] in text[a:b] else edit_distance(self.items[item], text[a:b]) for a, b in windows)
             if distance <= self.budgets[item]:
@@ -89,12 +107,12 @@ class PassageFinder:
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of the items, a bounded number of characters at a time."""
-    items = benchmark.filter(F.length("text") >= MIN_CHARS).select("item_id", "text")
+    items = benchmark.filter(F.length("text") > 0).select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        rows = sorted((r for r in ((r.item_id, plain(r.text)) for r in rows) if len(r[1]) >= MIN_CHARS), key=lambda r: (r[0] is None, r))
+        rows = sorted((r for r in ((r.item_id, plain(r.text)) for r in rows) if r[1]), key=lambda r: (r[0] is None, r))
         if rows:
             yield [r[0] for r in rows], [r[1] for r in rows]
 
@@ -111,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, distance, item_chars for each document row and item that it holds.
 
     Distances are in characters of the plain form (lower case, one blank between
-    words). NULL texts hold nothing; items under ``MIN_CHARS`` are not looked for.
+    words). NULL texts hold nothing; only empty items are not looked for.
     """
     doc_kind, item_kind = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = f"doc_id {doc_kind.simpleString()}, item_id {item_kind.simpleString()}, distance int, item_chars int"
