@@ -1,7 +1,7 @@
 """Chat formatting that recognises how a record lays out its conversation.
 
-A record is a JSON text. The hash of its nested field paths selects a declarative mapping,
-which turns prompt and answer pairs, instructions or message lists into turns of role
+A record is a JSON text. The hash of its nested field paths, without those that a layout
+does not use, selects a declarative mapping, which turns prompt and answer pairs, instructions or message lists into turns of role
 and text. The template marks turns with control strings; the same strings inside texts are
 escaped, and ``parse_chat`` gives every turn back unchanged.
 
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from basketlens.llm.common import let
 
 # Field paths of each known layout and how it maps to turns: either a list with its fields
-# for role and text, or single fields with a fixed role, in order.
+# for role and text, or single fields with a fixed role, in order. The first that fits counts.
 LAYOUTS = {
     ("messages[].content", "messages[].role"): ("messages", "role", "content"),
     ("conversations[].from", "conversations[].value"): ("conversations", "from", "value"),
     ("prompt", "response"): (("prompt", "user"), ("response", "assistant")),
     ("question", "answer"): (("question", "user"), ("answer", "assistant")),
-    ("instruction", "output"): (("instruction", "user"), ("output", "assistant")),
     ("input", "instruction", "output"): (("instruction", "user"), ("input", "user"), ("output", "assistant")),
+    ("instruction", "output"): (("instruction", "user"), ("output", "assistant")),
 }
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -41,12 +41,17 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of the sorted field paths; the fields of a list are those of its first element."""
+def field_paths(record: Column) -> Column:
+    """The nested field paths; the fields of a list are those of its first element."""
     def paths(key: Column) -> Column:
         inner = F.json_object_keys(F.call_function("get_json_object", record, F.concat(F.lit("$['"), key, F.lit("'][0]"))))
         return F.coalesce(F.transform(inner, lambda sub: F.concat(key, F.lit("[]."), sub)), F.array(key))
-    return F.xxhash64(F.array_sort(F.flatten(F.transform(F.json_object_keys(record), paths))))
+    return F.flatten(F.transform(F.json_object_keys(record), paths))
+
+
+def fingerprint(paths: Column) -> Column:
+    """Hash of the sorted field paths."""
+    return F.xxhash64(F.array_sort(paths))
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -56,17 +61,22 @@ def _turn(role: Column, text: Column) -> Column:
 def canonical_turns(record: Column) -> Column:
     """Array of (role, text). Unknown layouts, NULL and broken records give NULL; NULL texts are empty."""
     known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    mark, turns = fingerprint(record), F.lit(None).cast("array<struct<role:string,text:string>>")
-    for fields, mapping in LAYOUTS.items():
-        if isinstance(mapping[0], str):
-            rows, role, text = mapping
-            parsed = F.from_json(record, f"`{rows}` array<struct<`{role}`: string, `{text}`: string>>")[rows]
-            value = _listed(parsed, role, text, known)
-        else:
-            parsed = F.from_json(record, ", ".join(f"`{field}` string" for field, _ in mapping))
-            value = F.array(*[_turn(F.lit(role), parsed[field]) for field, role in mapping])
-        turns = F.when(mark == F.xxhash64(F.array(*[F.lit(f) for f in sorted(fields)])), value).otherwise(turns)
-    return turns
+
+    def chosen(paths: Column) -> Column:
+        turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+        for fields, mapping in reversed(LAYOUTS.items()):
+            if isinstance(mapping[0], str):
+                rows, role, text = mapping
+                parsed = F.from_json(record, f"`{rows}` array<struct<`{role}`: string, `{text}`: string>>")[rows]
+                value = _listed(parsed, role, text, known)
+            else:
+                parsed = F.from_json(record, ", ".join(f"`{field}` string" for field, _ in mapping))
+                value = F.array(*[_turn(F.lit(role), parsed[field]) for field, role in mapping])
+            used = F.array(*[F.lit(f) for f in fields])
+            turns = F.when(fingerprint(F.array_intersect(paths, used)) == fingerprint(used), value).otherwise(turns)
+        return turns
+
+    return let(field_paths(record), chosen)
 
 
 def _listed(messages: Column, role: str, text: str, known: Column) -> Column:

@@ -24,3 +24,14 @@ def test_layouts_become_the_same_turns(spark):
     turns = [r[0] for r in spark.createDataFrame([(r,) for r in records], "record string").select(chat.canonical_turns(F.col("record"))).collect()]
     assert [[tuple(t) for t in x] for x in turns[:5]] == [[("user", "a"), ("assistant", "b")]] * 5
     assert turns[5:] == [None, None, None]
+
+
+def test_layouts_are_recognised_with_more_fields(spark):
+    more = '{"id":7,"source":"x","system":"s","meta":[{"a":1}],'
+    records = [more + '"prompt":"a","response":"b"}', more + '"question":"a","answer":"b"}', more + '"instruction":"a","output":"b"}',
+               more + '"messages":[{"name":"n","role":"user","content":"a"},{"role":"assistant","content":"b"}]}',
+               more + '"prompt":"a","conversations":[{"from":"human","value":"a","weight":1},{"from":"gpt","value":"b"}]}',
+               more + '"instruction":"a","input":"c","output":"b"}', more + '"prompt":"a"}']
+    turns = [r[0] for r in spark.createDataFrame([(r,) for r in records], "record string").select(chat.canonical_turns(F.col("record"))).collect()]
+    assert [[tuple(t) for t in x] for x in turns[:5]] == [[("user", "a"), ("assistant", "b")]] * 5
+    assert [tuple(t) for t in turns[5]] == [("user", "a"), ("user", "c"), ("assistant", "b")] and turns[6] is None
