@@ -469,8 +469,9 @@ def stream_late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, "stream_late_event_drops")
     lines = read_event_lines(spark, data_dir)
     ranges = seq_batches(lines, 10)
-    sj.replay_in_order(lines, ranges, f"{work}/replay")
-    run_available(sj.start_late_drop_windows(read_event_stream(spark, f"{work}/replay", max_files_per_trigger=1),
+    files = 8  # per micro-batch, each written by a task of its own
+    sj.replay_in_order(lines, ranges, f"{work}/replay", files)
+    run_available(sj.start_late_drop_windows(read_event_stream(spark, f"{work}/replay", max_files_per_trigger=files),
                                              f"{work}/windows", f"{work}/checkpoint"))
     dropped = sj.count_late_events(lines, ranges)
     return spark.read.parquet(f"{work}/windows").withColumn("late_events_dropped", F.lit(dropped).cast("long"))

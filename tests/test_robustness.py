@@ -71,6 +71,20 @@ def test_every_late_event_counts(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 0
 
 
+def test_replayed_ranges_are_shared_out_and_stay_apart(spark, scratch):
+    lines, ranges = event_lines(spark, ["2025-03-10 10:00:00"] * 42), [(0, 1), (2, 21), (22, 41)]
+    streams.replay_in_order(lines, ranges, f"{scratch}/replay", files=4)
+    replayed = spark.read.parquet(f"{scratch}/replay")
+    assert len(replayed.inputFiles()) == 12
+    assert replayed.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 20
+    batches = []
+    query = (read_event_stream(spark, f"{scratch}/replay", max_files_per_trigger=4).writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch}/seen")
+             .foreachBatch(lambda batch, _: batches.append(sorted(r.seq for r in batch.collect()))).start())
+    query.awaitTermination()
+    assert batches == [list(range(low, high + 1)) for low, high in ranges]
+
+
 def test_a_bad_first_line_hides_no_field(spark):
     lines = event_lines(spark, ["no event"], body="{}").union(event_lines(spark, ["2025-03-01 10:00:00"] * 9 + ["2025-19-39 29:00:00"], first=1))
     found = [tuple(r) for r in events.infer_event_line_schema(lines).orderBy("position").collect()]
