@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.llm import decontaminate, licenses, mixing, neardup, quality, repeats, secret_scan, tokencount, toxicity
+from basketlens.llm import (decontaminate, filter_audit, licenses, mixing, neardup, quality, repeats, secret_scan, sharding,
+                            tokencount, toxicity)
 from basketlens.llm.common import read_table
 
 
@@ -55,3 +56,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without long repeated strings."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in every order of applying them, per source."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document, its place there, and where it goes when a shard is added."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"))
