@@ -71,14 +71,6 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", epoch, _col(ts))
 
 
-def with_day_partitions(df: DataFrame, ts: Column | str, prefix: str = "") -> DataFrame:
-    """Add ``year``, ``month`` and ``day`` integer columns from a timestamp."""
-    t = _col(ts)
-    return (df.withColumn(f"{prefix}year", F.year(t))
-              .withColumn(f"{prefix}month", F.month(t))
-              .withColumn(f"{prefix}day", F.dayofmonth(t)))
-
-
 def _field(fields: Column, i: int) -> Column:
     return F.nullif(F.try_element_at(fields, F.lit(i)), F.lit(""))
 

@@ -59,12 +59,6 @@ def to_signed32(number: Column | str) -> Column:
     return F.when(n >= SIGN_BIT, n - ADDRESS_SPACE).otherwise(n)
 
 
-def to_unsigned32(number: Column | str) -> Column:
-    """Inverse of :func:`to_signed32`."""
-    n = _col(number)
-    return F.when(n < 0, n + ADDRESS_SPACE).otherwise(n)
-
-
 def number_to_ipv4(number: Column | str) -> Column:
     """Render an unsigned address as a dotted quad."""
     n = _col(number)
@@ -150,15 +144,6 @@ def ip_in_cidr(address: Column | str, network: Column | str) -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
-def with_cidr_bounds(df, network: str = "network", hosts_only: bool = True,
-                     start: str = "range_start", end: str = "range_end"):
-    """Add a block's bounds: usable hosts by default, or the whole block."""
-    n = F.col(network)
-    if hosts_only:
-        return df.withColumn(start, cidr_first_host(n)).withColumn(end, cidr_last_host(n))
-    return df.withColumn(start, cidr_network_number(n)).withColumn(end, cidr_broadcast_number(n))
-
-
 # SQL bodies of the functions registered by ``register_sql_functions``.  Raw string
 # literals (r'...') keep the backslashes of the patterns intact.
 def _sql_quad(expr: str) -> str:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.ipv4 import register_sql_functions
 from basketlens.plans import analytics, events, geo, quality, reports
+from basketlens.schemas import PURCHASES
 from basketlens.sources.tables import (day_range, purchases_for_days as _for_days, read_countries,
-                                       read_event_lines, read_networks, read_purchases)
+                                       read_event_lines, read_networks, read_purchases, read_table)
 
 DEFAULT_DAYS = ("2025-03-04", "2025-03-10")
 DEFAULT_CIDR = "57.203.0.0/16"
@@ -58,6 +59,10 @@ def weekly_product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_product_trends(_p(spark, data_dir))
 
 
+def buyer_spending_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.buyer_spending_ranking(_p(spark, data_dir))
+
+
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_ranking(_p(spark, data_dir))
 
@@ -164,6 +169,11 @@ def purchases_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.purchases_with_country(*_geo(spark, data_dir))
 
 
+def purchases_with_country_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.purchases_with_country_at_time(_p(spark, data_dir), read_table(spark, data_dir, "ip_network_releases"),
+                                              read_countries(spark, data_dir))
+
+
 def purchases_in_cidr(spark: SparkSession, data_dir: str, cidr: str = DEFAULT_CIDR) -> DataFrame:
     from basketlens.functions.ipv4 import ip_in_cidr
     return _p(spark, data_dir).where(ip_in_cidr(F.col("ip_address"), F.lit(cidr)))
@@ -381,6 +391,25 @@ def reports_from_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.reports_from_loaded_rows(loaded, read_networks(spark, data_dir), read_countries(spark, data_dir), work)
 
 
+def trailing_week_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the purchases by day, then report the seven days up to each day from the summaries alone."""
+    from basketlens.plans import summaries
+    work = _work(spark, "trailing_week_category_report")
+    summaries.store_daily_summaries(_p(spark, data_dir), f"{work}/summaries")
+    return summaries.trailing_report(spark, f"{work}/summaries")
+
+
+def dimension_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both dimension tables as text with a header line and profile what the files hold."""
+    from basketlens.sources.tables import read_headed_text, replace_table
+    work = _work(spark, "dimension_file_profile")
+    parts = []
+    for name in ("ip_networks", "geo_countries"):
+        replace_table(read_table(spark, data_dir, name), f"{work}/{name}")
+        parts.append(quality.profile_text_table(read_headed_text(spark, f"{work}/{name}"), name))
+    return parts[0].unionByName(parts[1])
+
+
 def refresh_geo_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketlens.plans import tables
     return tables.refresh_dimensions(spark, read_networks(spark, data_dir), read_countries(spark, data_dir),
@@ -408,7 +437,7 @@ def stream_load_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketlens.streaming.sinks import run_available
     work = _work(spark, "stream_load_purchase_table")
     run_available(sj.start_purchase_table(_lines_stream(spark, data_dir), f"{work}/purchases", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/purchases")
+    return spark.read.schema(PURCHASES).parquet(f"{work}/purchases")
 
 
 def stream_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +447,7 @@ def stream_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame
     for q in sj.start_quarantine(_lines_stream(spark, data_dir), f"{work}/purchases", f"{work}/quarantine",
                                  f"{work}/checkpoint"):
         run_available(q)
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.schema("seq bigint, value string, reason string").parquet(f"{work}/quarantine")
 
 
 def _snapshot_job(spark, data_dir, purpose, start, schema, *args):
@@ -460,27 +489,50 @@ def stream_approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
                          "event_day date, buyers_estimate double")
 
 
+def _replay(spark: SparkSession, data_dir: str, work: str, max_lines: int | None = None):
+    """The event lines as a stream in seq order, and where its micro-batches are cut."""
+    from basketlens.streaming import replay
+    lines = read_event_lines(spark, data_dir)
+    cuts = replay.replay_cuts(lines, max_lines)
+    replay.write_replay(lines, cuts, f"{work}/replay")
+    return replay.read_replay(spark, f"{work}/replay"), cuts
+
+
+def stream_replay_in_seq_order(spark: SparkSession, data_dir: str, max_lines: int | None = None) -> DataFrame:
+    """Replay the event lines in seq order, ``max_lines`` at a time, and tell which micro-batch brought each."""
+    from basketlens.streaming import replay
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_replay_in_seq_order")
+    lines, _ = _replay(spark, data_dir, work, max_lines)
+    run_available(replay.start_replay_log(lines, f"{work}/log", f"{work}/checkpoint"))
+    return replay.read_replay_log(spark, f"{work}/log")
+
+
 def stream_late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly windows under a three-day lateness limit, with the number of events dropped as too late."""
-    from basketlens.streaming import jobs as sj
+    from basketlens.streaming import jobs as sj, replay
     from basketlens.streaming.sinks import run_available
-    from basketlens.plans.tables import seq_batches
-    from basketlens.streaming.sources import read_event_stream
     work = _work(spark, "stream_late_event_drops")
-    lines = read_event_lines(spark, data_dir)
-    ranges = seq_batches(lines, 10)
-    files = 8  # per micro-batch, each written by a task of its own
-    sj.replay_in_order(lines, ranges, f"{work}/replay", files)
-    run_available(sj.start_late_drop_windows(read_event_stream(spark, f"{work}/replay", max_files_per_trigger=files),
-                                             f"{work}/windows", f"{work}/checkpoint"))
-    dropped = sj.count_late_events(lines, ranges)
-    return spark.read.parquet(f"{work}/windows").withColumn("late_events_dropped", F.lit(dropped).cast("long"))
+    lines, cuts = _replay(spark, data_dir, work)
+    run_available(sj.start_late_drop_windows(lines, f"{work}/windows", f"{work}/checkpoint"))
+    dropped = replay.count_late_events(read_event_lines(spark, data_dir), cuts)
+    return sj.read_late_drop_windows(spark, f"{work}/windows").withColumn("late_events_dropped", F.lit(dropped).cast("long"))
 
 
-def _database(spark: SparkSession):
+def stream_hourly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hour's totals changed from one day of arrival to the next."""
+    from basketlens.streaming import jobs as sj
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_hourly_restatements")
+    lines, _ = _replay(spark, data_dir, work)
+    run_available(sj.start_restatements(lines, f"{work}/changes", f"{work}/checkpoint"))
+    return sj.read_restatements(spark, f"{work}/changes")
+
+
+def _database(spark: SparkSession, name: str = "reports"):
     """An embedded, in-memory database inside this Spark process (no server)."""
     from basketlens.plans.exports import Database
-    return Database("jdbc:derby:memory:basketlens;create=true",
+    return Database(f"jdbc:derby:memory:{name};create=true",
                     {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, text_type="CLOB")
 
 
@@ -525,6 +577,27 @@ def analysis_top_countries_db(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir, "top_countries_from_spark")
 
 
+def export_daily_product_totals(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
+    """Append the product totals of every day to a new database; later attempts add nothing."""
+    from basketlens.plans import exports
+    purchases = _p(spark, data_dir)
+    db = _database(spark, _table_name("daily_totals", _work(spark, "export_daily_product_totals")))
+    exports.ensure_target(spark, db, "daily_product_totals")
+    days = purchases.select("year", "month", "day").distinct().collect()  # calendar days
+    for _ in range(attempts):
+        for day in days:
+            exports.export_day_totals(purchases, tuple(day), db)
+    return spark.read.jdbc(db.url, "daily_product_totals", properties=db.properties)
+
+
+def publish_reports_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the three analysis tables of the database in one step and return their rows."""
+    from basketlens.plans import exports
+    db = _database(spark)
+    exports.publish_reports({table: report() for table, report in exports.analysis_reports(*_geo(spark, data_dir)).items()}, db)
+    return exports.as_one_report(lambda table: spark.read.jdbc(db.url, table, properties=db.properties))
+
+
 def upsert_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the three report tables twice; the second run replaces rows by key, so the
     stored row counts equal one run's.  Returns the rows stored per table."""

@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlens.functions.ipv4 import (FULL_MASK, block_size, cidr_network_number,
-                                       cidr_prefix_length, prefix_mask)
+from basketlens.functions.ipv4 import FULL_MASK, block_size, cidr_network_number, cidr_prefix_length
+from basketlens.session import materialize
 
 DEFAULT_SHIFT = 16
 BROADCAST_ROWS_CONF = "basketlens.broadcast.maxRows"
@@ -103,31 +103,26 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: st
     return _with_answers(points, asked.join(buckets, on).drop(BUCKET), point, how)
 
 
-def usable_blocks(networks: DataFrame, network: str = "network") -> DataFrame:
+def versioned(point: Column, version: Column) -> Column:
+    """Addresses of different versions of a block table as numbers that never meet (version from 0)."""
+    return F.shiftleft(version.cast("long"), 32) + point
+
+
+def usable_blocks(networks: DataFrame, network: str = "network", version: str | None = None) -> DataFrame:
     """Blocks that hold usable hosts, with ``_net``, ``_plen`` and usable bounds ``_lo``/``_hi``.
 
-    Malformed blocks and /31, /32 (which have no usable host) are left out.
+    Malformed blocks and /31, /32 (which have no usable host) are left out. With a column
+    ``version`` the table holds several block tables, kept apart as by :func:`versioned`.
     """
     n = F.col(network)
     plen = cidr_prefix_length(n)
-    net = cidr_network_number(n)
+    net = cidr_network_number(n) if version is None else versioned(cidr_network_number(n), F.col(version))
     return (networks.withColumn("_plen", plen).withColumn("_net", net)
             .where(F.col("_plen") <= 30)
             .withColumn("_lo", F.col("_net") + 1)
             .withColumn("_hi", F.col("_net") + block_size(F.col("_plen")) - 2))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived dimension to the shared checkpoint folder and cut its lineage.
-
-    Later size checks and joins then read the stored rows instead of recomputing
-    them, and a lost executor does not force the derivation to run again.
-    """
-    from basketlens.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _pieces(blocks: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
     """Elementary pieces of the address space and the blocks covering each piece.
 
@@ -137,23 +132,24 @@ def _pieces(blocks: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
     """
     # Piece borders: each usable range's start and its end + 1.
     starts = (blocks.select(F.explode(F.array(F.col("_lo"), F.col("_hi") + 1)).alias("range_start"))
-              .where(F.col("range_start") <= FULL_MASK).distinct()
+              .distinct()
               .withColumn("_sb", bucket_of(F.col("range_start"), shift)))
     # The next border: inside the same bucket from a window per bucket (at most
     # 2^shift + 1 rows each), otherwise the first border of the next non-empty
-    # bucket, found over one row per bucket (at most 2^(32 - shift) rows).
+    # bucket, found over one row per bucket (at most 2^(32 - shift) rows per version).
     in_bucket = F.lead("range_start").over(Window.partitionBy("_sb").orderBy("range_start"))
     firsts = starts.groupBy("_sb").agg(F.min("range_start").alias("_first"))
-    following = firsts.select("_sb", F.lead("_first").over(Window.orderBy("_sb")).alias("_next_bucket_first"))
+    following = firsts.select("_sb", F.lead("_first").over(
+        Window.partitionBy(F.shiftright("_sb", 32 - shift)).orderBy("_sb")).alias("_next_bucket_first"))
     pieces = (starts.withColumn("_next", in_bucket).join(following, "_sb")
-              .withColumn("range_end", F.coalesce(F.col("_next"), F.col("_next_bucket_first"), F.lit(FULL_MASK + 1)) - 1)
+              .withColumn("range_end", F.coalesce(F.col("_next"), F.col("_next_bucket_first"), F.col("range_start").bitwiseOR(FULL_MASK) + 1) - 1)
               .select("range_start", "range_end"))
     # Blocks holding a piece start: probe (start & mask(len), len) for each prefix
     # length present in the table (at most 31 values).
     lengths = sorted(r[0] for r in blocks.select("_plen").distinct().collect())
     probes = (starts.select("range_start", F.explode(F.array(*[F.lit(n) for n in lengths] or [F.lit(0)]))
                             .alias("_probe_len"))
-              .withColumn("_probe_net", F.col("range_start").bitwiseAND(prefix_mask(F.col("_probe_len")))))
+              .withColumn("_probe_net", F.col("range_start").bitwiseAND(-block_size(F.col("_probe_len")))))
     covers = (probes.join(blocks, (F.col("_probe_len") == F.col("_plen")) & (F.col("_probe_net") == F.col("_net")))
               .where(F.col("range_start").between(F.col("_lo"), F.col("_hi")))
               .drop("_probe_len", "_probe_net"))
@@ -167,16 +163,17 @@ def _bucketed(pieces: DataFrame, shift: int) -> DataFrame:
 
 
 def best_block_intervals(blocks: DataFrame, payload: Sequence[str], order: Sequence[Column] = (),
-                         network: str = "network", shift: int = DEFAULT_SHIFT) -> DataFrame:
+                         network: str = "network", shift: int = DEFAULT_SHIFT, version: str | None = None) -> DataFrame:
     """Disjoint intervals, each with the payload of the narrowest block holding it.
 
     Blocks of equal width are ordered by ``order`` (ascending; put ``isnull(c)``
     first for NULL-last) and then by the payload itself, so the choice never
     depends on row order.  Output: ``_bucket``, ``range_start``, ``range_end`` and
     the payload columns, one row per bucket an interval touches; addresses outside
-    every block have no interval.  The result is checkpointed.
+    every block have no interval.  The result is checkpointed.  With ``version``, points are
+    looked up as :func:`versioned` numbers.
     """
-    b = usable_blocks(blocks, network)
+    b = usable_blocks(blocks, network, version)
     pieces, covers = _pieces(b, shift)
     rank_key = F.struct(*([(-F.col("_plen")).alias("_w")] + [c.alias(f"_o{i}") for i, c in enumerate(order)]
                           + [F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.ipv4 import is_ipv4
 from basketlens.functions.money import cents, exact_sum, money_from_cents
-from basketlens.operators.ranges import materialize
+from basketlens.session import materialize
 
 CAT, NAME = "product_category", "product_name"
 
@@ -91,6 +91,12 @@ def category_mix_by_country(purchases: DataFrame, networks: DataFrame, countries
     return per.select("country", CAT, F.coalesce(F.try_divide("spending", total), F.lit(0.0)).alias("share"))
 
 
+def _top_category(mix: DataFrame) -> DataFrame:
+    first = F.row_number().over(Window.partitionBy("country").orderBy(F.col("share").desc(), CAT))
+    return (mix.withColumn("_r", first).where(F.col("_r") == 1)
+            .select("country", F.col(CAT).alias("top_category"), F.col("share").alias("top_share")))
+
+
 def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame, countries: DataFrame,
                                       k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster buyer countries by their category spending shares with k-means.
@@ -104,6 +110,9 @@ def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame,
     from pyspark.ml.functions import array_to_vector
 
     mix = materialize(category_mix_by_country(purchases, networks, countries))  # read several times below
+    if mix.select("country").distinct().count() < 2:  # k-means needs two
+        clustered = mix.select("country", F.lit(0).alias("cluster")).distinct()
+        return clustered.join(_top_category(mix), "country")
     indexed = StringIndexer(inputCol=CAT, outputCol="_ci").fit(mix).transform(mix)
     width = int(indexed.agg(F.max("_ci")).first()[0] or 0) + 1
     dense = (indexed.groupBy("country")
@@ -113,9 +122,7 @@ def cluster_countries_by_category_mix(purchases: DataFrame, networks: DataFrame,
     n = vectors.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("country", "cluster")
-    top = (mix.withColumn("_r", F.row_number().over(Window.partitionBy("country").orderBy(F.col("share").desc(), CAT)))
-           .where(F.col("_r") == 1).select("country", F.col(CAT).alias("top_category"), F.col("share").alias("top_share")))
-    return clustered.join(top, "country")
+    return clustered.join(_top_category(mix), "country")
 
 
 def forecast_daily_category_purchases(purchases: DataFrame, horizon_days: int = 7) -> DataFrame:

@@ -27,8 +27,9 @@ from basketlens.functions.ipv4 import (block_size, cidr_first_host, cidr_has_hos
 from basketlens.functions.money import cents, money_from_cents
 from basketlens.operators.ranges import (BUCKET, DEFAULT_SHIFT, best_block_intervals,
                                          covering_block_intervals, fits_broadcast, lookup_interval,
-                                         materialize, usable_blocks)
+                                         usable_blocks, versioned)
 from basketlens.operators.ranking import rank_per_group, top_k
+from basketlens.session import materialize
 
 IP_NUMBER = "_ip_number"
 
@@ -70,6 +71,36 @@ def country_intervals(networks: DataFrame, countries: DataFrame, shift: int = DE
     return best_block_intervals(blocks, ["country"], [F.col("country")], shift=shift)
 
 
+def release_in_force(days: DataFrame, releases: DataFrame) -> DataFrame:
+    """``on_day`` and ``release_date``: the newest delivery of the block table up to each day.
+
+    Both inputs shrink to calendar days first, so the window stays small.
+    """
+    marks = (days.select(F.col("on_day"), F.lit(None).cast("date").alias("_release")).distinct()
+             .union(releases.select("release_date", "release_date").distinct()))
+    newest = F.max("_release").over(Window.orderBy("on_day").rangeBetween(Window.unboundedPreceding, 0))
+    return marks.withColumn("release_date", newest).where(F.col("_release").isNull()).drop("_release")
+
+
+def purchases_with_country_at_time(purchases: DataFrame, releases: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every purchase row plus the delivery of the block table in force at its time and the country there.
+
+    All deliveries become one table of disjoint intervals whose numbers hold the delivery's
+    day above the address, so a purchase is looked up once however many deliveries there are,
+    and a later delivery changes nothing for it. Purchases without a time, or from before
+    the first delivery, have neither.
+    """
+    blocks = (releases.select("network", "geoname_id", "release_date")
+              .join(small_dimension(named_countries(countries)), "geoname_id")
+              .select("network", F.unix_date("release_date").alias("_version"), F.col("country_name").alias("country")))
+    intervals = best_block_intervals(blocks, ["country"], [F.col("country")], version="_version")
+    day = F.to_date("purchase_date")
+    in_force = release_in_force(purchases.where(day.isNotNull()).select(day.alias("on_day")), releases)
+    dated = purchases.join(small_dimension(in_force), day == F.col("on_day"), "left").drop("on_day")
+    point = versioned(ipv4_to_number("ip_address"), F.unix_date("release_date"))
+    return lookup_interval(dated.withColumn(IP_NUMBER, point), intervals, IP_NUMBER).drop(IP_NUMBER)
+
+
 BLOCK_PAYLOAD = ["geoname_id", "registered_country_geoname_id", "is_anonymous_proxy",
                  "is_satellite_provider"]
 

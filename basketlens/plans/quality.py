@@ -59,3 +59,26 @@ def repeated_purchase_rows(purchases: DataFrame) -> DataFrame:
     cols = purchases.columns
     return (purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+WHOLE, DECIMAL = r"^-?[0-9]+\z", r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def profile_text_table(table: DataFrame, name: str) -> DataFrame:
+    """Position, name, type and counts of each column of a table read as text.
+
+    The type comes from the values that are not empty: bigint if all are whole numbers of 64
+    bits, double if all are decimal numbers, string otherwise or without a value.
+    """
+    values = F.posexplode(F.array(*[F.col(f"`{c}`") for c in table.columns])).alias("at", "value")
+    value = F.col("value")
+    counted = (table.select(values).where(value != "").groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("at").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"),
+                                  F.bool_and(value.rlike(WHOLE) & value.try_cast("bigint").isNotNull()).alias("whole"),
+                                  F.bool_and(value.rlike(DECIMAL)).alias("decimal")))
+    columns = table.sparkSession.createDataFrame([(i, c) for i, c in enumerate(table.columns)], "at int, column_name string")
+    none = F.lit(0).cast("long")
+    return columns.join(counted, "at", "left").select(
+        F.lit(name).alias("table_name"), (F.col("at") + 1).alias("position"), "column_name",
+        F.when(F.col("whole"), "bigint").when(F.col("decimal"), "double").otherwise("string").alias("column_type"),
+        F.coalesce("filled", none).alias("filled"), F.coalesce("distinct_values", none).alias("distinct_values"))

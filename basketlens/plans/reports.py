@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from basketlens.functions.ipv4 import ipv4_to_number
 from basketlens.functions.money import cents, exact_avg, exact_sum, money_from_cents
-from basketlens.operators.ranking import rank_per_group, rank_within, top_k
+from basketlens.operators.ranking import number_rows, rank_per_group, rank_within, top_k
 
 CAT, NAME = "product_category", "product_name"
 
@@ -254,3 +254,17 @@ def daily_spending_anomalies(purchases: DataFrame, threshold: float = 3.0) -> Da
     z = (F.col("purchases") - F.col("mean")) / F.col("_sd")
     return (stats.withColumn("_sd", sd).where((F.col("_sd") > 0) & (F.abs(z) > threshold))
             .select("purchase_day", CAT, "purchases", "mean", z.alias("z")))
+
+
+def buyer_spending_ranking(purchases: DataFrame) -> DataFrame:
+    """All buyer addresses numbered by spending, with the share that the best ones hold together.
+
+    Equal spending goes by address; addresses without any price come last. The numbering
+    runs over sorted ranges of addresses side by side, so it holds for any number of buyers.
+    """
+    address = F.col("ip_address")
+    totals = (purchases.where(address != "").groupBy("ip_address")
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum(cents("price")).alias("_cents")))
+    ranked = number_rows(totals, [F.col("_cents").desc_nulls_last(), address.asc()], running="_cents")
+    return ranked.select("ip_address", "purchases", money_from_cents(F.col("_cents")).alias("spending"), "row_num",
+                         F.try_divide("running_total", "total").alias("cumulative_share"))

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file computes the same result as the job of that name by brute
-force over the four tables registered as views (``purchase_events``,
-``event_lines``, ``ip_networks``, ``geo_countries``); range matches are plain
+force over the tables registered as views (``purchase_events``, ``event_lines``,
+``ip_networks``, ``geo_countries``, ``ip_network_releases``); range matches are plain
 ``BETWEEN`` joins and best matches a ``QUALIFY`` per purchase.  The test suite runs
 both and compares.
 """

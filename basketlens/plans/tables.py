@@ -3,7 +3,7 @@ replacement, dimension refresh, and the batched upsert of daily totals."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlens import schemas
 from basketlens.functions.eventlines import parse_event_lines
 from basketlens.plans import events
-from basketlens.sources.tables import (day_filter, read_dimension_csv, read_text_lines, register_table,
+from basketlens.sources.tables import (day_filter, listed_files, read_dimension_csv, read_text_lines, register_table,
                                        replace_partitions, replace_table, write_partitioned)
 from basketlens.streaming.jobs import with_event_day
 
@@ -28,13 +28,12 @@ def land_lines(lines: DataFrame, out: str, max_records_per_file: int = 0) -> Non
      .option("maxRecordsPerFile", str(max_records_per_file)).partitionBy("year", "month", "day").text(out))
 
 
-def typed_from_landed(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed purchases from landed lines, keeping the landing day of each folder and the columns of ``keep``."""
+def typed_from_landed(landed: DataFrame) -> DataFrame:
+    """Typed purchases from landed lines, keeping the landing day of each folder."""
     # parse_event_lines derives its own day columns; the folder's day wins.
-    renamed = landed.select("value", F.col("year").alias("_y"), F.col("month").alias("_m"), F.col("day").alias("_d"), *keep)
-    typed = parse_event_lines(renamed, keep=["_y", "_m", "_d", *keep])
-    return typed.select(*schemas.EVENT_FIELDS.names, F.col("_y").alias("year"), F.col("_m").alias("month"),
-                        F.col("_d").alias("day"), *keep)
+    renamed = landed.select("value", F.col("year").alias("_y"), F.col("month").alias("_m"), F.col("day").alias("_d"))
+    typed = parse_event_lines(renamed, keep=["_y", "_m", "_d"])
+    return typed.select(*schemas.EVENT_FIELDS.names, F.col("_y").alias("year"), F.col("_m").alias("month"), F.col("_d").alias("day"))
 
 
 def load_purchase_table(spark: SparkSession, landed_path: str, table: str, layout: str = "key_value") -> DataFrame:
@@ -62,22 +61,28 @@ def overwrite_day_partitions(spark: SparkSession, table: str, lines: DataFrame,
     return spark.table(table)
 
 
-def _store_load(rows: DataFrame, table: str, number: int) -> None:
+DAILY_LOADS = "file string, load int"
+
+
+def _store_load(rows: DataFrame, files: DataFrame, table: str, number: int) -> None:
     """Write one load's rows by day, then list its files; only a listed load belongs to the table."""
-    path = f"{table}/rows/load={number}"
-    write_partitioned(rows, path)
-    files = rows.sparkSession.read.schema(rows.schema).parquet(path).select("file").distinct()
-    files.withColumn("load", F.lit(number)).coalesce(1).write.mode("append").parquet(f"{table}/loaded_files")
+    write_partitioned(rows, f"{table}/rows/load={number}")
+    files.select("file", F.lit(number).alias("load")).coalesce(1).write.mode("append").parquet(f"{table}/loaded_files")
+
+
+def _loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(DAILY_LOADS).parquet(f"{table}/loaded_files")
 
 
 def start_daily_table(purchases: DataFrame, table: str) -> None:
     """Begin a purchase table in a new folder with the rows that exist already."""
-    _store_load(purchases.select(*schemas.PURCHASES.names, F.lit(None).cast("string").alias("file")), table, 0)
+    first = purchases.sparkSession.createDataFrame([(None,)], "file string")
+    _store_load(purchases.select(*schemas.PURCHASES.names), first, table, 0)
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows of the finished loads."""
-    loads = spark.read.parquet(f"{table}/loaded_files").select("load").distinct().collect()  # one row per load
+    loads = _loaded_files(spark, table).select("load").distinct().collect()  # one row per load
     return (spark.read.schema(schemas.PURCHASES).option("basePath", f"{table}/rows")
             .parquet(*[f"{table}/rows/load={r.load}" for r in loads]).select(*schemas.PURCHASES.names))
 
@@ -85,21 +90,20 @@ def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
 def append_landed_files(spark: SparkSession, landed: str, table: str, days: Iterable | None = None) -> DataFrame:
     """The daily load: add newly landed text files to their days, keeping the rows already there.
 
+    The folder listing is compared with the files loaded before, and only new files are read.
     Files are known by their path, so loading one again adds nothing, while another file
     with equal lines adds all of them.  Lines without an event time belong to no day and are
     left out.  The landed files stay in place.  A load that stops midway isn't listed; the
     next one writes it anew.
     """
-    known = spark.read.parquet(f"{table}/loaded_files")
-    lines = (spark.read.option("lineSep", "\n").option("basePath", landed).text(landed)
-             .select("value", *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day")],
-                     F.col("_metadata.file_path").alias("file")).where(F.col("year").isNotNull()))
-    if days is not None:
-        lines = lines.where(day_filter(days))
-    new = lines.join(known.select("file").where(F.col("file").isNotNull()), "file", "left_anti")
-    if not new.isEmpty():
+    known = _loaded_files(spark, table)
+    found = listed_files(spark, landed).where(F.col("year").isNotNull() if days is None else day_filter(days))
+    new = found.join(known.where(F.col("file").isNotNull()), "file", "left_anti")
+    paths = [r.file for r in new.select("file").collect()]  # the files of one load, which Spark's reader lists as well
+    if paths:
+        lines = spark.read.schema("value string, year int, month int, day int").options(lineSep="\n", basePath=landed).text(paths)
         number = known.agg(F.max("load")).first()[0] + 1
-        _store_load(typed_from_landed(new, keep=["file"]), table, number)
+        _store_load(typed_from_landed(lines), spark.createDataFrame([(p,) for p in paths], "file string"), table, number)
     return read_daily_table(spark, table)
 
 

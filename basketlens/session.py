@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, and splits skewed join partitions.
@@ -74,10 +74,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/basketlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table to the shared checkpoint folder and cut its lineage.
+
+    Later size checks and joins then read the stored rows instead of recomputing
+    them, and a lost executor does not force the derivation to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

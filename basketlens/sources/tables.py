@@ -46,13 +46,13 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geo_countries")
 
 
-def _as_date(day) -> dt.date:
-    return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+def as_date(day) -> dt.date | None:
+    return day if day is None or isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
 
 def day_range(first, last) -> list[dt.date]:
     """All calendar days from ``first`` to ``last`` inclusive."""
-    a, b = _as_date(first), _as_date(last)
+    a, b = as_date(first), as_date(last)
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
@@ -63,7 +63,7 @@ def day_filter(days: Iterable) -> Column:
     pushed to the Parquet reader as row-group filters.
     """
     terms = [(F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-             for d in sorted({_as_date(x) for x in days})]
+             for d in sorted({as_date(x) for x in days})]
     return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
 
 
@@ -125,7 +125,8 @@ def read_text_lines(spark: SparkSession, path: str, layout: str = "key_value") -
     reader = spark.read.option("lineSep", "\n")
     if layout == "key_value":
         df = reader.option("basePath", path).text(path)
-        return df.select("value", *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day")])
+        none = F.lit(None).cast("int")  # no day folder, and so no line either
+        return df.select("value", *[(F.col(c).cast("int") if c in df.columns else none).alias(c) for c in DAY_COLUMNS])
     df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "[!._]*").text(path)
     p = F.col("_metadata.file_path")
     return df.select("value",
@@ -134,6 +135,14 @@ def read_text_lines(spark: SparkSession, path: str, layout: str = "key_value") -
                      F.regexp_extract(p, r"/[0-9]{4}/[0-9]{1,2}/([0-9]{1,2})/[^/]*$", 1).try_cast("int").alias("day"))
 
 
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``year``, ``month`` and ``day`` of every file in day folders; no file is opened."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "[!._]*").load(path)
+    if DAY_COLUMNS[0] not in listed.columns:  # no day folder yet
+        return spark.createDataFrame([], "file string, year int, month int, day int")
+    return listed.select(F.col("path").alias("file"), *[F.col(c).cast("string").try_cast("int").alias(c) for c in DAY_COLUMNS])
+
+
 # Text files that give every value back as written: blanks at either end stay, and NULL
 # has a mark of its own, apart from the empty string.
 EXACT_TEXT = {"quote": '"', "escape": '"', "nullValue": "\\N",
@@ -145,11 +154,9 @@ def read_dimension_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(header="true", mode="PERMISSIVE", **EXACT_TEXT).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
-                      sampling_ratio: float = 1.0) -> DataFrame:
-    """CSV with column types inferred from the values (one extra pass over a sample)."""
-    return (spark.read.option("header", str(header).lower()).option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio)).csv(path))
+def read_headed_text(spark: SparkSession, path: str) -> DataFrame:
+    """A comma-delimited table as text columns named by its header line; quoted values may hold line breaks."""
+    return spark.read.options(header="true", multiLine="true", **EXACT_TEXT).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
@@ -184,7 +191,7 @@ def replace_partitions(spark: SparkSession, table: str, new_rows: DataFrame, day
     Days with new rows are rewritten by a dynamic-partition ``INSERT OVERWRITE``; a
     chosen day without new rows is dropped, so it ends up empty as well.
     """
-    chosen = sorted({_as_date(d) for d in days})
+    chosen = sorted({as_date(d) for d in days})
     rows = new_rows.where(day_filter(chosen))
     view = f"_replace_{abs(hash(table))}"
     rows.createOrReplaceTempView(view)

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("purchase_events", "event_lines", "ip_networks", "geo_countries")
+TABLES = ("purchase_events", "event_lines", "ip_networks", "geo_countries", "ip_network_releases")
 
 
 def data_root() -> str:

@@ -26,6 +26,8 @@ BATCH_QUERIES = [
     "event_arrival_lag", "duplicate_deliveries",
     "unpack_product_count_lists", "weekly_product_trends", "network_purchase_density",
     "append_landed_files", "restore_purchases_from_files",
+    "buyer_spending_ranking", "purchases_with_country_at_time", "dimension_file_profile",
+    "export_daily_product_totals", "publish_reports_together", "stream_hourly_restatements",
     "products_bought_together", "refile_misplaced_purchases", "compact_landed_files",
     # Jobs that write tables, streams or database rows and return what they wrote.
     "load_purchase_table", "purchase_partition_inventory", "overwrite_day_partitions",

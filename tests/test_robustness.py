@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from basketlens.cli import main
@@ -10,8 +11,8 @@ from basketlens.plans import analytics, events, exports, tables
 from basketlens.sources import jdbc
 from basketlens.sources.tables import read_dimension_csv, replace_table, save_report
 from basketlens.streaming import jobs as streams
-from basketlens.streaming.sinks import run_available
-from basketlens.streaming.sources import read_event_stream
+from basketlens.streaming import replay
+from basketlens.streaming.sinks import run_available, snapshot_sink
 
 START = dt.datetime(2025, 3, 1, 10)
 
@@ -63,26 +64,33 @@ def test_merge_does_not_depend_on_batches(spark, scratch):
 
 def test_every_late_event_counts(spark, scratch):
     times = ["2025-03-10 10:00:00"] * 40 + ["2025-03-02 10:00:00"] * 20
-    lines, ranges = event_lines(spark, times), [(0, 19), (20, 39), (40, 59)]
-    assert streams.count_late_events(lines, ranges) == 20
-    streams.replay_in_order(lines, ranges, f"{scratch}/replay")
-    run_available(streams.start_late_drop_windows(read_event_stream(spark, f"{scratch}/replay", max_files_per_trigger=1),
-                                                  f"{scratch}/out", f"{scratch}/checkpoint"))
-    assert spark.read.parquet(f"{scratch}/out").count() == 0
-
-
-def test_replayed_ranges_are_shared_out_and_stay_apart(spark, scratch):
-    lines, ranges = event_lines(spark, ["2025-03-10 10:00:00"] * 42), [(0, 1), (2, 21), (22, 41)]
-    streams.replay_in_order(lines, ranges, f"{scratch}/replay", files=4)
-    replayed = spark.read.parquet(f"{scratch}/replay")
-    assert len(replayed.inputFiles()) == 12
-    assert replayed.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 20
-    batches = []
-    query = (read_event_stream(spark, f"{scratch}/replay", max_files_per_trigger=4).writeStream.trigger(availableNow=True)
-             .option("checkpointLocation", f"{scratch}/seen")
-             .foreachBatch(lambda batch, _: batches.append(sorted(r.seq for r in batch.collect()))).start())
-    query.awaitTermination()
-    assert batches == [list(range(low, high + 1)) for low, high in ranges]
+    lines = event_lines(spark, times)
+    cuts = replay.replay_cuts(lines, 20)
+    assert cuts == [(0, 0, 19), (1, 20, 39), (2, 40, 59)] and replay.count_late_events(lines, cuts) == 20
+    replay.write_replay(lines, cuts, f"{scratch}/replay")
+    run_available(streams.start_late_drop_windows(replay.read_replay(spark, f"{scratch}/replay"), f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert streams.read_late_drop_windows(spark, f"{scratch}/out").count() == 0
+
+
+def test_replay_keeps_order_over_gaps_and_restarts(spark, scratch):
+    # Made-up lines with a wide gap in seq, stored in another order.
+    lines = event_lines(spark, ["2025-03-10 10:00:00"] * 50).withColumn("seq", F.expr("seq + if(seq > 9, 5000000, 0)")).repartition(3, "seq")
+    replay.write_replay(lines, replay.replay_cuts(lines, 12), f"{scratch}/replay")
+    stream = replay.read_replay(spark, f"{scratch}/replay")
+
+    def failing(batch, number):
+        if number == 2:
+            raise ValueError("stopped on purpose")
+        snapshot_sink(f"{scratch}/log")(batch, number)
+    broken = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{scratch}/checkpoint").foreachBatch(failing).start()
+    with pytest.raises(StreamingQueryException):
+        broken.awaitTermination()
+    for _ in range(2):
+        run_available(replay.start_replay_log(stream, f"{scratch}/log", f"{scratch}/checkpoint"))
+    log = replay.read_replay_log(spark, f"{scratch}/log")
+    by_seq = [r.batch for r in log.orderBy("seq").collect()]
+    assert by_seq == [0] * 12 + [1] * 12 + [2] * 12 + [3] * 12 + [4] * 2
+    assert sorted(map(repr, log.drop("batch").collect())) == sorted(map(repr, lines.select("seq", "received_at", "value").collect()))
 
 
 def test_a_bad_first_line_hides_no_field(spark):
