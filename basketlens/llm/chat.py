@@ -1,8 +1,8 @@
 """Chat formatting that recognises how a record lays out its conversation.
 
-A record is a JSON text. The hash of its nested field paths, without those that a layout
-does not use, selects a declarative mapping, which turns prompt and answer pairs, instructions or message lists into turns of role
-and text. The template marks turns with control strings; the same strings inside texts are
+A record is a JSON text or a struct. The hash of its nested field paths, without those that a
+layout does not use, selects a declarative mapping, which turns prompt and answer pairs,
+instructions or message lists into turns of role and text. The template marks turns with control strings; the same strings inside texts are
 escaped, and ``parse_chat`` gives every turn back unchanged.
 
 Everything is DataFrame expressions; no Python runs on the executors.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from basketlens.llm.common import let
 
@@ -58,25 +59,38 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def canonical_turns(record: Column) -> Column:
-    """Array of (role, text). Unknown layouts, NULL and broken records give NULL; NULL texts are empty."""
+def struct_paths(kind: StructType) -> list[str]:
+    """The nested field paths of a struct column, written as those of a JSON record."""
+    nested = lambda f: isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)
+    return [path for f in kind.fields for path in ([f"{f.name}[].{sub}" for sub in f.dataType.elementType.names] if nested(f) else [f.name])]
+
+
+def canonical_turns(record: Column, kind: DataType | None = None) -> Column:
+    """Array of (role, text). Unknown layouts, NULL and broken records give NULL; NULL texts are empty.
+
+    ``kind`` is the type of a struct column; without it the record is a JSON text, whose single
+    texts Spark's parser limits to 20 million characters. Structs have no such limit.
+    """
     known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
+    typed = isinstance(kind, StructType)
 
     def chosen(paths: Column) -> Column:
         turns = F.lit(None).cast("array<struct<role:string,text:string>>")
         for fields, mapping in reversed(LAYOUTS.items()):
+            if typed and not set(fields) <= set(struct_paths(kind)):
+                continue
             if isinstance(mapping[0], str):
                 rows, role, text = mapping
-                parsed = F.from_json(record, f"`{rows}` array<struct<`{role}`: string, `{text}`: string>>")[rows]
-                value = _listed(parsed, role, text, known)
+                parsed = record if typed else F.from_json(record, f"`{rows}` array<struct<`{role}`: string, `{text}`: string>>")
+                value = _listed(parsed[rows], role, text, known)
             else:
-                parsed = F.from_json(record, ", ".join(f"`{field}` string" for field, _ in mapping))
+                parsed = record if typed else F.from_json(record, ", ".join(f"`{field}` string" for field, _ in mapping))
                 value = F.array(*[_turn(F.lit(role), parsed[field]) for field, role in mapping])
             used = F.array(*[F.lit(f) for f in fields])
             turns = F.when(fingerprint(F.array_intersect(paths, used)) == fingerprint(used), value).otherwise(turns)
         return turns
 
-    return let(field_paths(record), chosen)
+    return let(F.array(*[F.lit(p) for p in struct_paths(kind)]) if typed else field_paths(record), chosen)
 
 
 def _listed(messages: Column, role: str, text: str, known: Column) -> Column:
@@ -85,7 +99,7 @@ def _listed(messages: Column, role: str, text: str, known: Column) -> Column:
 
 def format_chat(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``formatted`` and ``loss_spans``: (start, end) code points of each assistant text."""
-    parts = F.transform(canonical_turns(F.col(record)), lambda t: F.struct(
+    parts = F.transform(canonical_turns(F.col(record), records.schema[record].dataType), lambda t: F.struct(
         (t["role"] == "assistant").alias("learn"), F.concat(F.lit(TURN), escaped(t["role"]), F.lit(TEXT)).alias("head"), escaped(t["text"]).alias("body")))
     none = F.array().cast("array<struct<start:int,end:int>>")
 
@@ -114,13 +128,13 @@ def learned_texts(formatted: Column, spans: Column) -> Column:
 
 
 def conversation_records(turns: DataFrame) -> DataFrame:
-    """conv_id and a JSON ``record`` for each conversation of a table of turns.
+    """conv_id and a ``record`` in the layout of message lists for each conversation of a table of turns.
 
     Turns sort by number, then role and text; repeated rows stay.
     """
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("content"))))
     messages = F.transform(ordered, lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
-    return turns.groupBy("conv_id").agg(F.to_json(F.struct(messages.alias("messages")), {"ignoreNullFields": "false"}).alias("record"))
+    return turns.groupBy("conv_id").agg(F.struct(messages.alias("messages")).alias("record"))
 
 
 def chat_digest(turns: DataFrame) -> DataFrame:

@@ -11,18 +11,20 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 CHARS_PER_EDIT = 16
 EXACT_BELOW = 24  # characters; with an edit, a shorter item would say something else
 # Thai, Lao, Burmese, Khmer, Chinese and Japanese letters: these scripts set no blanks between words.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
-BLOCK_CHARS = 20_000_000  # characters of items that one pass holds in memory
+BLOCK_CHARS = 4_000_000  # characters of items that one pass holds in memory, some 60 bytes each
 
 
 def plain(text: str | None) -> str:
@@ -105,6 +107,12 @@ class PassageFinder:
         return found
 
 
+@lru_cache(maxsize=1)
+def finder_for(items: tuple[str, ...]) -> PassageFinder:
+    """One finder per worker, which later tasks of the same pass use again."""
+    return PassageFinder(list(items))
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of the items, a bounded number of characters at a time."""
     items = benchmark.filter(F.length("text") > 0).select("item_id", "text")
@@ -119,7 +127,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
 
 def _searched(items: list[str], emit: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(items)
+        finder = finder_for(tuple(items))
         for batch in batches:
             yield emit(batch, [finder.find(plain(text.as_py())) for text in batch["text"]])
     return run
@@ -129,7 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, distance, item_chars for each document row and item that it holds.
 
     Distances are in characters of the plain form (lower case, one blank between
-    words). NULL texts hold nothing; only empty items are not looked for.
+    words). NULL texts hold nothing; only empty items are not looked for. Rows and items
+    without an id are searched like all others.
     """
     doc_kind, item_kind = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = f"doc_id {doc_kind.simpleString()}, item_id {item_kind.simpleString()}, distance int, item_chars int"
@@ -139,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             hits = [(i, item, distance) for i, one in enumerate(found) for item, distance in one.items()]
             return pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array([h[0] for h in hits], pa.int64())),
-                 pa.array([ids[h[1]] for h in hits], pa.string() if item_kind.simpleString() == "string" else pa.int64()),
+                 pa.array([ids[h[1]] for h in hits], to_arrow_type(item_kind)),
                  pa.array([h[2] for h in hits], pa.int32()), pa.array([len(items[h[1]]) for h in hits], pa.int32())],
                 names=["doc_id", "item_id", "distance", "item_chars"])
         leaks = leaks.union(docs.select("doc_id", "text").mapInArrow(_searched(items, rows), schema))

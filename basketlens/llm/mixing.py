@@ -4,25 +4,26 @@ A source's target over its size is the number of copies each of its documents sh
 get on average. The whole part is given to every document; the fraction becomes an
 inclusion probability, which the cube method turns into 0 or 1: probabilities move in the
 null space of the balancing constraints (sum of words, number of documents), so that both
-totals stay fixed until at most two documents per group are undecided. Groups are merged
-and the flight repeated until each source has such a small rest, which one draw settles.
+totals stay fixed until at most two are undecided, which one draw settles.
+
+The documents of a source are dealt by a hash of their id into some thousand cells, and a
+cell is taken or left as a whole. So the decisions are a small table however many documents
+there are, and the texts stay where they are.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import stored
+from basketlens.llm.common import join_keys, stored
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
-GROUP_ROWS = 20_000  # documents that one flight holds in memory
+CELLS = 4096  # per source; the rest that one draw settles is at most two of them
 EPS = 1e-9
 
 
@@ -31,13 +32,13 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """source, source_size, n_docs, target: weights shared out with a cap per source.
+    """source, source_size, target: weights shared out with a cap per source.
 
     Sources sorted by name (NULL last) weigh 1, 2, 3, 1, ... A source never gets more than
     ``MAX_COPIES`` times its size; what is over goes to the others by weight. With sources
     in order of cap over weight, the capped ones come first, so running sums find the level.
     """
-    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")), "source-sizes")
+    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     totals = totals.withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in WEIGHTS]), place % len(WEIGHTS)))
     totals = totals.withColumn("cap", F.col("source_size") * float(MAX_COPIES))
@@ -46,20 +47,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(onward)
     totals = totals.withColumn("level", F.when(level * F.col("weight") <= F.col("cap"), level))
-    return totals.select("source", "source_size", "n_docs", F.least(
+    return totals.select("source", "source_size", F.least(
         "cap", F.coalesce(F.max("level").over(everything) * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def cube_flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Decide all but at most two chances while sum(chance) and sum(chance * size) stay fixed.
+def cube_flight(size: np.ndarray, documents: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Decide all but at most two chances while sum(chance * size) and sum(chance * documents) stay fixed.
 
-    Three undecided documents leave one direction in which both sums are constant; the
+    Three undecided cells leave one direction in which both sums are constant; the
     walk goes either way, with odds that keep every expectation, until one is 0 or 1.
     The draws come from a fixed seed, so equal input gives equal output.
     """
     rng = np.random.default_rng(len(size))
     draws = rng.random(len(size) + 1).tolist()
-    sizes, out = size.astype(float).tolist(), chance.astype(float).tolist()
+    words, docs, out = (x.astype(float).tolist() for x in (size, documents, chance))
     open_ = []
     for i, p in enumerate(out):
         if p < EPS or p > 1 - EPS:
@@ -69,9 +70,9 @@ def cube_flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
         if len(open_) < 3:
             continue
         a, b, c = open_
-        way = (sizes[b] - sizes[c], sizes[c] - sizes[a], sizes[a] - sizes[b])
-        if not any(way):
-            way = (1.0, -1.0, 0.0)
+        way = (words[b] * docs[c] - words[c] * docs[b], words[c] * docs[a] - words[a] * docs[c], words[a] * docs[b] - words[b] * docs[a])
+        if not any(way):  # equal words per document
+            way = (docs[b], -docs[a], 0.0)
         up = min((1 - out[j]) / w if w > 0 else -out[j] / w for j, w in zip(open_, way) if w)
         down = min(out[j] / w if w > 0 else (out[j] - 1) / w for j, w in zip(open_, way) if w)
         step = up if draws[i] * (up + down) < down else -down
@@ -83,66 +84,55 @@ def cube_flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return np.array(out)
 
 
-def _fly(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["draw", "size", "row_id"], ignore_index=True)
-    rows["chance"] = cube_flight(rows["size"].to_numpy(), rows["chance"].to_numpy())
-    return rows
+def _fly(cells: pd.DataFrame) -> pd.DataFrame:
+    cells = cells.sort_values(["size", "cell"], ascending=[False, True], ignore_index=True)  # the smallest are decided last
+    chance = cube_flight(cells["size"].to_numpy(), cells["documents"].to_numpy(), cells["chance"].to_numpy())
+    return cells[["source", "cell"]].assign(copies=(cells["whole"] + (chance >= 0.5)).astype("int32"))
+
+
+def _cell(doc_id: Column, text: Column) -> Column:
+    """A document's cell by the text form of its id, or by its text where it has none."""
+    return F.pmod(F.coalesce(F.when(doc_id.isNotNull(), F.xxhash64(doc_id.cast("string"))), F.xxhash64(text)), F.lit(CELLS))
 
 
 def draw_copies(sizes: DataFrame) -> DataFrame:
-    """Add source_size, target and ``copies`` to rows of (row_id, draw, source, size).
+    """source, cell, copies, source_size, target for rows of (source, cell, size).
 
-    ``draw`` is a hash that orders the documents; the same rows give the same copies.
+    The same documents give the same copies, in any order.
     """
-    targets = stored(source_targets(sizes), "source-targets")
+    cells = stored(sizes.groupBy("source", "cell").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), "mix-cells")
+    targets = stored(source_targets(cells), "source-targets")
     mean = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rows = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-            .select("row_id", "draw", sizes["source"], "size", "source_size", "target", "n_docs",
-                    F.floor(mean + EPS).alias("whole"),
+    rows = (cells.join(targets, cells["source"].eqNullSafe(targets["source"]))
+            .select(cells["source"], "cell", "size", "documents", F.floor(mean + EPS).alias("whole"),
                     F.greatest(mean - F.floor(mean + EPS), F.lit(0.0)).alias("chance")))
-    largest = targets.agg(F.max("n_docs")).first()[0] or 0
-    decided, groups = [], 1
-    while groups * GROUP_ROWS < largest:
-        groups *= 2
-    while True:
-        group = F.pmod(F.col("draw"), F.lit(groups))
-        rows = stored(rows.groupBy(F.col("source"), group).applyInPandas(_fly, rows.schema), "balanced-rows")
-        if groups == 1:
-            break
-        decided.append(rows.filter("chance in (0.0, 1.0)"))
-        rows = rows.filter("chance not in (0.0, 1.0)")
-        groups = max(1, math.ceil(groups / (GROUP_ROWS // 2)))
-    landing = F.when(F.col("chance") >= 0.5, 1).otherwise(0)
-    for part in decided:
-        rows = rows.unionByName(part)
-    return rows.withColumn("copies", (F.col("whole") + landing).cast("int"))
-
-
-def _sized(docs: DataFrame, *more: Column) -> DataFrame:
-    """One small row per document. NULL texts have size 0."""
-    return stored(docs.select(
-        F.monotonically_increasing_id().alias("row_id"), F.col("source"), word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.col("doc_id"), F.col("source")).alias("draw"), *more), "document-sizes")
+    drawn = rows.groupBy("source").applyInPandas(_fly, "source string, cell long, copies int")
+    targets = targets.withColumnRenamed("source", "own")
+    return stored(drawn.join(targets, F.col("source").eqNullSafe(F.col("own"))).drop("own"), "mix-copies")
+
+
+def _with_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Join rows that have ``source`` and ``cell`` with the decision of their cell."""
+    copies = copies.withColumnsRenamed({"source": "own_source", "cell": "own_cell"})
+    return join_keys(rows, copies, F.col("source").eqNullSafe(F.col("own_source")) & (F.col("cell") == F.col("own_cell")))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target, copies, taken for every document row.
 
-    Rows with equal ids and NULL ids each keep their row. Documents without words count
-    as size 0. An empty table gives an empty result.
+    Rows with equal ids share their number of copies. Documents without words
+    count as size 0. An empty table gives an empty result.
     """
-    sized = _sized(docs, F.col("doc_id"))
-    copies = draw_copies(sized.select("row_id", "draw", "source", "size"))
-    return (sized.select("row_id", "doc_id").join(copies, "row_id")
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                               _cell(F.col("doc_id"), F.col("text")).alias("cell")), "document-sizes")
+    return _with_copies(sized, draw_copies(sized)).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often each is repeated."""
-    kept = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                              F.monotonically_increasing_id().alias("row_id")), "mix-input")
-    sized = kept.select("row_id", F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size"),
-                        F.xxhash64("row.doc_id", "row.source").alias("draw"))
-    copies = draw_copies(stored(sized, "document-sizes")).filter("copies > 0").select("row_id", "copies")
+    place = [F.col("source"), _cell(F.col("doc_id"), F.col("text")).alias("cell")]
+    copies = draw_copies(docs.select(*place, word_count(F.col("text")).alias("size"))).filter("copies > 0")
     others = [c for c in docs.columns if c != "copies"]
-    return kept.join(copies, "row_id").select(*[F.col(f"row.`{c}`") for c in others], "copies")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), *place)
+    return _with_copies(rows, copies.select("source", "cell", "copies")).select(*[F.col(f"row.`{c}`") for c in others], "copies")

@@ -3,7 +3,8 @@
 Each rule is a share in per mille that grows with junk (symbols, repeated lines,
 repeated word windows, capitals). Labelled documents decide where a rule may reject:
 for each stratum (language), rule and cutoff, an exact binomial test asks whether the
-share of good documents rejected is below ``max_false_rejection``. The tests share one
+share of good documents rejected is below its part of ``max_false_rejection``, which the rules
+share: even if they reject different documents, a stratum loses no more. The tests share one
 error probability (Bonferroni), so all chosen cutoffs hold together.
 
 Everything is DataFrame expressions; no Python runs on the executors.
@@ -138,7 +139,7 @@ def choose_cutoffs(levels: DataFrame, labels: DataFrame, max_false_rejection: fl
                .withColumn("good_out", F.sum("good").over(above).cast("double"))
                .withColumn("bad_out", F.sum("bad").over(above))
                .filter((F.col("level") > 0) & (F.col("bad_out") > min_bad_per_good * F.col("good_out")))
-               .filter(binomial_cdf(F.col("good_out"), F.col("all_good"), max_false_rejection) <= error / tests))
+               .filter(binomial_cdf(F.col("good_out"), F.col("all_good"), max_false_rejection / len(RULES)) <= error / tests))
     cutoffs = [F.min(F.when(F.col("rule") == i, F.col("level"))) for i in range(len(RULES))]
     return stored(passing.groupBy("stratum").agg(F.array(*cutoffs).alias("cutoffs")), "quality-cutoffs")
 

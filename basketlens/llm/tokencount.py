@@ -29,6 +29,7 @@ MEMORY = 1_000_000  # states and distinct pieces that one worker remembers
 # Unicode gained after version 16 count as such here; tokenizer libraries may lag behind.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BOUNDARY = regex.compile(r"\S(?=\s)")
+SPACES = frozenset(filter(regex.compile(r"\s").match, map(chr, range(0x3001))))  # what \s matches; str.isspace() takes in more
 
 
 def _byte_letters() -> dict[str, int]:
@@ -141,7 +142,7 @@ class TokenCounter(dict):
         if first is None:
             return StateMap(text)
         last = len(text) - 1
-        while not (text[last].isspace() and not text[last - 1].isspace()):
+        while not (text[last] in SPACES and text[last - 1] not in SPACES):
             last -= 1
         return StateMap(text[:first.end()], self.between(text[first.end():last]), text[last:])
 
@@ -156,7 +157,7 @@ class TokenCounter(dict):
 
     def _seam(self, a: str, b: str) -> StateMap:
         """Two chunks without a boundary inside may have one where they meet."""
-        return StateMap(a, 0, b) if b[:1].isspace() and a and not a[-1].isspace() else StateMap(a + b)
+        return StateMap(a, 0, b) if b[:1] in SPACES and a and a[-1] not in SPACES else StateMap(a + b)
 
     def count(self, text: str) -> int:
         maps = [self.chunk(text[i:i + CHUNK_CHARS]) for i in range(0, len(text), CHUNK_CHARS)] or [StateMap("")]
@@ -175,7 +176,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 512) -> DataFram
     """doc_id, n_bytes, n_tokens, over_limit for every document row.
 
     ``definition`` is the text of a tokenizer file with byte-level merges. NULL texts
-    count as empty. Special strings within texts are one token each.
+    count as empty. Special strings within texts are one token each. Rows without an id keep their row.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 

@@ -1,5 +1,7 @@
 """Chat formatting: every layout is recognised and every text comes back unchanged."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from basketlens.llm import chat
@@ -35,3 +37,17 @@ def test_layouts_are_recognised_with_more_fields(spark):
     turns = [r[0] for r in spark.createDataFrame([(r,) for r in records], "record string").select(chat.canonical_turns(F.col("record"))).collect()]
     assert [[tuple(t) for t in x] for x in turns[:5]] == [[("user", "a"), ("assistant", "b")]] * 5
     assert [tuple(t) for t in turns[5]] == [("user", "a"), ("user", "c"), ("assistant", "b")] and turns[6] is None
+
+
+def test_structs_have_layouts_too(spark):
+    table = spark.createDataFrame([("a", "b", 1)], "question string, answer string, more int").selectExpr("struct(*) as record", "struct(more) as other")
+    found = table.select(chat.canonical_turns(F.col("record"), table.schema["record"].dataType), chat.canonical_turns(F.col("other"), table.schema["other"].dataType)).first()
+    assert [tuple(t) for t in found[0]] == [("user", "a"), ("assistant", "b")] and found[1] is None
+
+
+def test_very_long_texts_come_back(spark, scratch):
+    long = spark.range(1).selectExpr("id as conv_id", "0 as turn", "'assistant' as role", "concat('<|end|>', repeat('word', 5500000)) as text")  # 22 million characters
+    long.write.parquet(f"{scratch}/turns")
+    row = chat.chat_digest(spark.read.parquet(f"{scratch}/turns")).first()
+    text = "<|end|>" + "word" * 5_500_000
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (1, len(text), hashlib.sha256(text.encode()).hexdigest())
