@@ -75,14 +75,16 @@ def _field(fields: Column, i: int) -> Column:
     return F.nullif(F.try_element_at(fields, F.lit(i)), F.lit(""))
 
 
-def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None,
+                      reason: bool = False) -> DataFrame:
     """Typed purchase rows from raw lines, one row per line, malformed lines included.
 
     Missing and empty fields are NULL; fields after the fifth are ignored; a price
     that is not a decimal number and a time that is not a real date-time are NULL.
     ``year``/``month``/``day`` come from the line's event time (NULL when it has
     none), so a line with shifted fields still lands on its day.  Each line is split
-    and searched once; the typed columns are cut from those results.
+    and searched once; the typed columns are cut from those results, and so is the
+    ``reason`` why a line is no well-formed purchase, if asked for.
     """
     staged = lines.select(*[F.col(c) for c in (keep or [])],
                           F.split(strip_carriage_return(value), ",", -1).alias("_fields"),
@@ -100,6 +102,7 @@ def parse_event_lines(lines: DataFrame, value: str = "value", keep: list[str] |
         F.year(stamp).alias("year"),
         F.month(stamp).alias("month"),
         F.dayofmonth(stamp).alias("day"),
+        *([reject_reason(value, fields).alias("reason")] if reason else []),
     )
 
 

@@ -249,7 +249,7 @@ def quarantine_bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route event lines: good ones into a purchase table, bad ones with a reason into a
     quarantine table, which is returned."""
     work = _work(spark, "quarantine_bad_event_lines")
-    return events.route_event_lines(read_event_lines(spark, data_dir), f"{work}/purchases", f"{work}/quarantine")
+    return events.route_event_lines(read_event_lines(spark, data_dir), work)
 
 
 def purchases_to_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from basketlens.functions.eventlines import (PRICE_PATTERN, epoch_millis, event_
                                              parse_event_lines, parse_event_timestamp,
                                              reject_reason, strip_carriage_return, to_event_line)
 from basketlens.functions.money import cents, money_from_cents
-from basketlens.sources.tables import write_partitioned
+from basketlens.sources.tables import DAY_COLUMNS, write_partitioned
 
 
 def event_time_of_lines(lines: DataFrame) -> DataFrame:
@@ -31,13 +31,22 @@ def quarantine_bad_event_lines(lines: DataFrame) -> DataFrame:
     return with_reject_reason(lines).where(F.col("reason").isNotNull())
 
 
-def route_event_lines(lines: DataFrame, purchases: str, quarantine: str) -> DataFrame:
-    """Write well-formed lines as typed purchases in day folders and all others, with the first
-    failing check, to a quarantine table; return the quarantine."""
-    write_partitioned(parse_event_lines(lines.where(reject_reason("value").isNull())), purchases)
-    bad = quarantine_bad_event_lines(lines)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return lines.sparkSession.read.schema(bad.schema).parquet(quarantine)
+QUARANTINE = "seq bigint, value string, reason string"
+
+
+def route_event_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Write well-formed lines as typed purchases in day folders below ``rejected=false`` and all
+    others, with the first failing check, below ``rejected=true``; return the rejected ones.
+
+    Both tables come from one write, so that every line is read, split and checked once.
+    """
+    checked = parse_event_lines(lines, keep=["seq", "value"], reason=True)
+    rejected = F.col("reason").isNotNull()
+    routed = checked.withColumns({"rejected": rejected, "seq": F.when(rejected, F.col("seq")),
+                                  "value": F.when(rejected, strip_carriage_return("value"))})
+    write_partitioned(routed, root, partition_cols=["rejected", *DAY_COLUMNS])
+    rows = lines.sparkSession.read.schema(f"{QUARANTINE}, rejected boolean").parquet(root)
+    return rows.where("rejected").select("seq", "value", "reason")
 
 
 def purchases_to_event_lines(purchases: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from basketlens import schemas
 from basketlens.cli import main
 from basketlens.plans import analytics, events, exports, tables
 from basketlens.sources import jdbc
@@ -102,8 +103,9 @@ def test_a_bad_first_line_hides_no_field(spark):
 
 def test_lines_are_routed_to_two_tables(spark, scratch):
     lines = event_lines(spark, ["2025-03-01 10:00:00"] * 4 + ["never"])
-    bad = events.route_event_lines(lines, f"{scratch}/good", f"{scratch}/bad")
-    assert bad.count() == 1 and spark.read.parquet(f"{scratch}/good").count() == 4
+    bad = events.route_event_lines(lines, f"{scratch}/routed")
+    good = spark.read.schema(schemas.PURCHASES).parquet(f"{scratch}/routed/rejected=false")
+    assert bad.count() == 1 and [(r.price, r.day) for r in good.collect()] == [(1.5, 1)] * 4
 
 
 def test_long_delays_of_many_lines_do_not_overflow(spark):
