@@ -3,10 +3,9 @@
 Every 400-byte string is filed under the least of the hashes of its 64-byte pieces, so
 equal strings always meet under the same hash, wherever they stand. A run of
 neighbouring strings mostly shares one such hash: about one in 170 positions starts a run.
-A string reaches at least 168 bytes beyond its piece on one side. So a run can hold a repeated
-string only if the 232 bytes that end with its piece, or the 232 that start with it, occur
-again; all other runs are done. The bytes of the open ones go to buckets by hash, each small
-enough for one task's memory, which sorts its strings and reports those found twice.
+Runs whose hash occurs once hold no repeated string and are done. The bytes of the others
+go to buckets by hash, each small enough for one task's memory, which sorts its
+strings and reports those found twice.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from basketlens.llm.hashing import BASE, mixed, text_bytes
 
 LENGTH = 400
 PIECE = 64
-BESIDE = (LENGTH - PIECE) // 2  # bytes beside the piece that every string has on one side at least
 SLICE = 1 << 19  # bytes hashed at once
 PLACE = np.uint64((1 << 20) - 1)  # low bits that hold a place within a slice
 BUCKET_BYTES = 4_000_000
@@ -35,9 +33,6 @@ POWERS = np.cumprod(np.full(SLICE + LENGTH + 1, BASE, dtype=np.uint64), dtype=np
 BACK = np.cumprod(np.full(SLICE + LENGTH + 1, np.uint64(pow(int(BASE), -1, 2**64)), dtype=np.uint64), dtype=np.uint64)
 
 
-RUN = ("key", "left", "right", "first", "last")
-
-
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes that start at each place."""
     if len(data) < length:
@@ -79,13 +74,9 @@ def _slices(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def string_runs(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of string starts filed under one piece.
-
-    ``key`` is the hash of the piece, ``left`` and ``right`` those of the bytes up to its end
-    and from its start on, ``first`` and ``last`` the outermost starts within the batch.
-    """
-    found: dict[str, list[np.ndarray]] = {name: [np.zeros(0, np.int64)] for name in RUN}
+def string_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts filed under one piece: hash, first and last start within the batch."""
+    keys, firsts, lasts = [], [], []
     for low, high in _slices(data, starts):
         if high - low < LENGTH:
             continue
@@ -102,24 +93,21 @@ def string_runs(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         first = first[:-1]
         text = np.searchsorted(starts, first + low, "right")
         within = first + low + LENGTH <= starts[text]
-        # Where a side would leave the slice no string has it, so any value will do.
-        sides, piece = string_hashes(data[low:high], PIECE + BESIDE).view(np.int64), (least[first] & PLACE).astype(np.int64)
-        run = {"key": (least[first] >> np.uint64(20)).astype(np.int64), "left": sides[np.maximum(piece - BESIDE, 0)],
-               "right": ~sides[np.minimum(piece, len(sides) - 1)], "first": first + low, "last": last + low}
-        for name, values in run.items():
-            found[name].append(values[within])
-    return {name: np.concatenate(parts) for name, parts in found.items()}
+        keys.append((least[first] >> np.uint64(20))[within])
+        firsts.append((first + low)[within])
+        lasts.append((last + low)[within])
+    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
+    return join(keys, np.uint64), join(firsts, np.int64), join(lasts, np.int64)
 
 
 def _runs_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item = pa.struct([(name, pa.int64()) for name in RUN])
+    item = pa.struct([("key", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
     for batch in batches:
         data, starts = text_bytes(batch["text"])
-        found = string_runs(data, starts)
-        text = np.searchsorted(starts, found["first"], "right") - 1
-        found["first"], found["last"] = found["first"] - starts[text], found["last"] - starts[text]
+        keys, first, last = string_runs(data, starts)
+        text = np.searchsorted(starts, first, "right") - 1
         order = np.searchsorted(text, np.arange(len(batch) + 1))
-        runs = pa.StructArray.from_arrays([pa.array(found[name]) for name in RUN], fields=list(item))
+        runs = pa.StructArray.from_arrays([pa.array(x.astype(np.int64)) for x in (keys, first - starts[text], last - starts[text])], fields=list(item))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(np.diff(starts)), pa.ListArray.from_arrays(pa.array(order, pa.int32()), runs)],
             names=["doc_id", "text_key", "n_bytes", "runs"])
@@ -196,24 +184,23 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_runs(texts: DataFrame) -> DataFrame:
-    """For each text the runs with a side that occurs again, marked hot where one bucket can't hold them."""
+    """For each text the runs whose hash occurs again, marked hot where one bucket can't hold them."""
     runs = texts.select("text_no", F.explode("runs").alias("run")).select("text_no", "run.*")
-    sides = runs.select("text_no", "key", "first", "last", F.explode(F.array("left", "right")).alias("side"))
-    # Stored first, so that the rows of a very common side can be shared out over several tasks.
-    again = stored(sides.groupBy("side").agg(F.count("*").alias("n")).filter("n > 1"), "common-sides").select("side")
-    open_ = sides.join(again, "side", "left_semi").select("text_no", "key", "first", "last").distinct()
-    hot = stored(open_.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > HOT_RUNS), "hot-pieces")
-    hot = hot.select("key", F.lit(True).alias("hot"))  # at most one for every HOT_RUNS runs
-    found = join_keys(open_, hot, ["key"], "left").groupBy("text_no").agg(F.collect_list(
-        F.struct("key", F.coalesce("hot", F.lit(False)).alias("hot"), "first", "last")).alias("runs"))
+    # Stored first, so that the runs of a very common passage can be shared out over several tasks.
+    again = stored(runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "common-pieces")
+    found = runs.join(again, "key").groupBy("text_no").agg(F.collect_list(
+        F.struct("key", (F.col("n") > HOT_RUNS).alias("hot"), "first", "last")).alias("runs"))
     return found.join(texts.drop("runs"), "text_no")
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """text_no, start, end of byte spans covered by repeated strings."""
+    """text_no, start, end of byte spans covered by repeated strings.
+
+    Open runs grow with the texts, so the texts always meet them by a shuffle, once.
+    """
     open_ = stored(_open_runs(texts), "open-runs")
-    wanted = join_keys(docs, open_.withColumnRenamed("text_key", "own_key"),
-                       (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("least_id")), entries=1 + F.size("runs"))
+    wanted = docs.join(open_.withColumnRenamed("text_key", "own_key").hint("merge"),
+                       (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
     kind = "text_no long, key long, hot boolean, first long, data binary"
     contexts = stored(wanted.select("text", "text_no", "runs").mapInArrow(_context_batches, kind), "run-bytes")
     total = contexts.agg(F.sum(F.length("data"))).first()[0] or 0
@@ -234,7 +221,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.sha2("text", 256))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sized = stored(rows.mapInArrow(_runs_of_batch, f"doc_id {kind}, text_key string, n_bytes long, runs array<struct<{','.join(f'{name}:long' for name in RUN)}>>"), "string-runs")
+    sized = stored(rows.mapInArrow(_runs_of_batch, f"doc_id {kind}, text_key string, n_bytes long, runs array<struct<key:long,first:long,last:long>>"), "string-runs")
     texts = (sized.filter(f"n_bytes >= {LENGTH}").groupBy("text_key")
              .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.any_value("runs").alias("runs")))
     texts = stored(texts.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
