@@ -4,7 +4,7 @@ A source's target over its size is the number of copies each of its documents sh
 get on average. The whole part is given to every document; the fraction becomes an
 inclusion probability, which the cube method turns into 0 or 1: probabilities move in the
 null space of the balancing constraints (sum of words, number of documents), so that both
-totals stay fixed until at most two are undecided, which one draw settles.
+totals stay fixed until at most two are undecided, which a small landing step settles.
 
 The documents of a source are dealt by a hash of their id into some thousand cells, and a
 cell is taken or left as a whole. So the decisions are a small table however many documents
@@ -23,7 +23,7 @@ from basketlens.llm.common import join_keys, stored
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
-CELLS = 4096  # per source; the rest that one draw settles is at most two of them
+CELLS = 4096  # per source
 EPS = 1e-9
 
 
@@ -84,10 +84,26 @@ def cube_flight(size: np.ndarray, documents: np.ndarray, chance: np.ndarray) ->
     return np.array(out)
 
 
+def land(size: np.ndarray, chance: np.ndarray, flown: np.ndarray) -> np.ndarray:
+    """Settle what the flight left open: round it, then make up for the words this moved.
+
+    From the largest cell to the smallest, one changes sides where that brings the words
+    nearer to their expected sum, so a large open cell costs a few others, not the target.
+    """
+    taken = flown >= 0.5
+    missing = float((size * chance).sum() - size[taken].sum())
+    for i in np.argsort(-size, kind="stable"):
+        change = -float(size[i]) if taken[i] else float(size[i])
+        if EPS < chance[i] < 1 - EPS and abs(missing - change) < abs(missing):
+            taken[i], missing = not taken[i], missing - change
+    return taken
+
+
 def _fly(cells: pd.DataFrame) -> pd.DataFrame:
-    cells = cells.sort_values(["size", "cell"], ascending=[False, True], ignore_index=True)  # the smallest are decided last
-    chance = cube_flight(cells["size"].to_numpy(), cells["documents"].to_numpy(), cells["chance"].to_numpy())
-    return cells[["source", "cell"]].assign(copies=(cells["whole"] + (chance >= 0.5)).astype("int32"))
+    cells = cells.sort_values("cell", ignore_index=True)
+    size, chance = cells["size"].to_numpy(), cells["chance"].to_numpy()
+    taken = land(size, chance, cube_flight(size, cells["documents"].to_numpy(), chance))
+    return cells[["source", "cell"]].assign(copies=(cells["whole"] + taken).astype("int32"))
 
 
 def _cell(doc_id: Column, text: Column) -> Column:
