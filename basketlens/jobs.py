@@ -174,6 +174,10 @@ def purchases_with_country_at_time(spark: SparkSession, data_dir: str) -> DataFr
                                               read_countries(spark, data_dir))
 
 
+def network_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.network_release_changes(read_table(spark, data_dir, "ip_network_releases"))
+
+
 def purchases_in_cidr(spark: SparkSession, data_dir: str, cidr: str = DEFAULT_CIDR) -> DataFrame:
     from basketlens.functions.ipv4 import ip_in_cidr
     return _p(spark, data_dir).where(ip_in_cidr(F.col("ip_address"), F.lit(cidr)))
@@ -372,6 +376,14 @@ def refile_misplaced_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.refile_misplaced_purchases(spark, work)
 
 
+def standardise_purchase_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the purchase table anew, by day, with one spelling and one category per product."""
+    from basketlens.sources.tables import write_partitioned
+    work = _work(spark, "standardise_purchase_products")
+    write_partitioned(quality.standardise_products(_p(spark, data_dir)), work)
+    return spark.read.schema(PURCHASES).parquet(work)
+
+
 def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the event lines in files of 700 lines, then merge them into few large ones."""
     from basketlens.plans import upkeep
@@ -508,6 +520,16 @@ def stream_replay_in_seq_order(spark: SparkSession, data_dir: str, max_lines: in
     return replay.read_replay_log(spark, f"{work}/log")
 
 
+def stream_load_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event lines in order of arrival; a line repeated within ten seconds counts once."""
+    from basketlens.streaming import redeliveries
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_load_without_redeliveries")
+    lines, _ = _replay(spark, data_dir, work)
+    run_available(redeliveries.start_table_without_redeliveries(lines, f"{work}/purchases", f"{work}/checkpoint"))
+    return redeliveries.read_table_without_redeliveries(spark, f"{work}/purchases")
+
+
 def stream_late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly windows under a three-day lateness limit, with the number of events dropped as too late."""
     from basketlens.streaming import jobs as sj, replay

@@ -156,6 +156,30 @@ def _pieces(blocks: DataFrame, shift: int) -> tuple[DataFrame, DataFrame]:
     return pieces, covers
 
 
+def moved_ranges(blocks: DataFrame, payload: str, network: str = "network", version: str = "version",
+                 is_new: str = "is_new", shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """Address ranges whose narrowest block has another payload in the new block table than in the old one.
+
+    ``blocks`` holds an old and a new table (``is_new``) for each ``version`` (a whole number).
+    Whole blocks count, from network to broadcast address; equal blocks are ordered by payload.
+    Malformed blocks and those without payload are left out. Output: ``version``, ``old`` and
+    ``new`` payload (NULL where no block holds the range) and ``addresses``, one row per piece.
+    """
+    plen = cidr_prefix_length(network)
+    whole = (blocks.where(plen.isNotNull() & F.col(payload).isNotNull())
+             .groupBy(versioned(cidr_network_number(network), F.col(version)).alias("_net"), plen.alias("_plen"), F.col(is_new).alias("_new"))
+             .agg(F.min(payload).alias("_payload"))
+             .withColumns({"_lo": F.col("_net"), "_hi": F.col("_net") + block_size(F.col("_plen")) - 1}))
+    pieces, covers = _pieces(materialize(whole), shift)
+    narrowest = F.struct(-F.col("_plen"), F.col("_payload").alias("payload"))
+    owners = (covers.groupBy("range_start")
+              .agg(F.min(F.when(~F.col("_new"), narrowest)).alias("_before"), F.min(F.when(F.col("_new"), narrowest)).alias("_after"))
+              .select("range_start", F.col("_before.payload").alias("old"), F.col("_after.payload").alias("new"))
+              .where(~F.col("old").eqNullSafe(F.col("new"))))
+    return pieces.join(owners, "range_start").select(F.shiftright("range_start", 32).alias("version"), "old", "new",
+                                                     (F.col("range_end") - F.col("range_start") + 1).alias("addresses"))
+
+
 def _bucketed(pieces: DataFrame, shift: int) -> DataFrame:
     """One row per (piece, bucket it touches), keeping the piece's own bounds."""
     return pieces.withColumn(BUCKET, F.explode(F.sequence(bucket_of(F.col("range_start"), shift),

@@ -27,7 +27,7 @@ from basketlens.functions.ipv4 import (block_size, cidr_first_host, cidr_has_hos
 from basketlens.functions.money import cents, money_from_cents
 from basketlens.operators.ranges import (BUCKET, DEFAULT_SHIFT, best_block_intervals,
                                          covering_block_intervals, fits_broadcast, lookup_interval,
-                                         usable_blocks, versioned)
+                                         moved_ranges, usable_blocks, versioned)
 from basketlens.operators.ranking import rank_per_group, top_k
 from basketlens.session import materialize
 
@@ -101,6 +101,26 @@ def purchases_with_country_at_time(purchases: DataFrame, releases: DataFrame, co
     return lookup_interval(dated.withColumn(IP_NUMBER, point), intervals, IP_NUMBER).drop(IP_NUMBER)
 
 
+def network_release_changes(releases: DataFrame) -> DataFrame:
+    """Addresses that change location from each delivery of the block table to the next, by old and new location.
+
+    NULL stands for no location, so new and vanished addresses show up too. Each delivery is
+    compared with the one before it; all comparisons run side by side.
+    """
+    dates = releases.select("release_date").where(F.col("release_date").isNotNull()).distinct()
+    in_order = Window.orderBy("release_date")  # one row per delivery
+    steps = dates.select(F.lag("release_date").over(in_order).alias("before"), F.col("release_date").alias("version"))
+    # A delivery is the new table in its own step and the old one in the next delivery's.
+    roles = (steps.where(F.col("before").isNotNull())
+             .select(F.unix_date("version").alias("version"), F.explode(F.create_map(
+                 F.lit(False), F.col("before"), F.lit(True), F.col("version"))).alias("is_new", "release_date")))
+    compared = releases.select("network", "geoname_id", "release_date").join(small_dimension(roles), "release_date")
+    return (moved_ranges(compared, "geoname_id")
+            .groupBy(F.date_from_unix_date(F.col("version").cast("int")).alias("release_date"),
+                     F.col("old").alias("old_geoname_id"), F.col("new").alias("new_geoname_id"))
+            .agg(F.sum("addresses").alias("addresses")))
+
+
 BLOCK_PAYLOAD = ["geoname_id", "registered_country_geoname_id", "is_anonymous_proxy",
                  "is_satellite_provider"]
 

@@ -1,5 +1,6 @@
 """Data-quality reports on the purchase table: mis-filed rows, conflicting
-categories, spelling variants and repeated rows.  They report and never remove."""
+categories, spelling variants and repeated rows.  They report and never remove;
+:func:`standardise_products` mends spellings and categories."""
 
 from __future__ import annotations
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlens.operators.ranges import fits_broadcast
+from basketlens.session import materialize
+
 CAT, NAME = "product_category", "product_name"
 
 
@@ -54,6 +58,41 @@ def product_name_variants(purchases: DataFrame) -> DataFrame:
             .select("normal_name", NAME, "purchases", "spellings"))
 
 
+def standard_products(purchases: DataFrame) -> DataFrame:
+    """``spelling`` (as stored), with the ``standard_name`` and ``standard_category`` of its product.
+
+    Both are the product's most frequent ones, ties going to the smaller text. Blank names have no row.
+    """
+    counts = (purchases.groupBy(NAME, CAT).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("product", normal_product_name(F.col(NAME))).where(F.col("product") != ""))
+
+    def most_frequent(column: str) -> DataFrame:
+        totals = counts.where(F.col(column).isNotNull()).groupBy("product", column).agg(F.sum("n").alias("n"))
+        return totals.groupBy("product").agg(F.min_by(column, F.struct(-F.col("n"), F.col(column))).alias(f"standard_{column}"))
+
+    chosen = most_frequent(NAME).join(most_frequent(CAT), "product", "left")
+    return (counts.select("product", F.col(NAME).alias("spelling")).distinct().join(chosen, "product")
+            .select("spelling", F.col(f"standard_{NAME}").alias("standard_name"), F.col(f"standard_{CAT}").alias("standard_category")))
+
+
+def standardise_products(purchases: DataFrame) -> DataFrame:
+    """Every purchase row, with one spelling and one category per product.
+
+    Names are one product if they agree without white space at either end and in lower case.
+    Rows with a blank name or none stay as they are; a category stays NULL only where the
+    product has none at all.
+    """
+    products = materialize(standard_products(purchases))
+    # Rows without a name get a key per scan task, since equal keys would bring them all into one task.
+    nameless = F.when(F.col(NAME).isNull(), F.spark_partition_id()).otherwise(-1)
+    keyed = purchases.withColumn("_nameless", nameless)
+    products = products.withColumn("_known", F.lit(-1))
+    on = (F.coalesce(F.col(NAME), F.lit("")) == F.col("spelling")) & (F.col("_nameless") == F.col("_known"))
+    joined = keyed.join(F.broadcast(products) if fits_broadcast(products) else products, on, "left")
+    new = {NAME: F.coalesce("standard_name", NAME), CAT: F.coalesce("standard_category", CAT)}
+    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in purchases.columns])
+
+
 def repeated_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once (NULLs equal), with their multiplicity."""
     cols = purchases.columns

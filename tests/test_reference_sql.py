@@ -28,6 +28,7 @@ BATCH_QUERIES = [
     "append_landed_files", "restore_purchases_from_files",
     "buyer_spending_ranking", "purchases_with_country_at_time", "dimension_file_profile",
     "export_daily_product_totals", "publish_reports_together", "stream_hourly_restatements",
+    "network_release_changes", "standardise_purchase_products", "stream_load_without_redeliveries",
     "products_bought_together", "refile_misplaced_purchases", "compact_landed_files",
     # Jobs that write tables, streams or database rows and return what they wrote.
     "load_purchase_table", "purchase_partition_inventory", "overwrite_day_partitions",
