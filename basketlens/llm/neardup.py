@@ -2,11 +2,14 @@
 
 1. Each text becomes its set of five-word windows and a sketch of 128 registers. A
    register keeps the leading zeros of a minimum hash and ten bits after them.
-2. Four registers make a band. Documents that share a band are linked to the least of
-   them, and the components of these links are the candidate groups: a pair at 75%
+2. Four registers make a band. Documents that share a band are candidates: a pair at 75%
    similarity shares none of the 32 bands with a chance of five in a million.
-3. Within a group the sketches estimate every similarity, corrected for registers that
-   agree by accident; what may reach the bound is confirmed on the full sets.
+3. Each candidate is compared with the least document that it shares a band with. Sketches
+   estimate the similarity, corrected for registers that agree by accident; what may reach
+   the bound is confirmed on the full sets. This joins a large family of near copies
+   without comparing all its members with each other.
+4. Only bands that still hold documents of several classes can hide a link. Their documents
+   are compared block by block, but never two blocks of one class.
 
 Texts with equal sets are one node throughout, so copies cost nothing after step 1.
 """
@@ -28,7 +31,7 @@ from basketlens.llm.hashing import mixed, shingle_sets
 SIMILAR_PERCENT = 75
 REGISTERS, PER_BAND = 128, 4
 MANTISSA = 1024
-BLOCK_DOCS = 1000  # documents compared with each other in one task
+BLOCK_DOCS = 1000  # documents of one block; a task compares two blocks at most
 _RNG = np.random.default_rng(20_240_502)
 FLIPS = _RNG.integers(1, 2**63, REGISTERS, dtype=np.uint64)
 FACTORS = _RNG.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,11 +130,72 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _candidate_groups(nodes: DataFrame) -> DataFrame:
-    """node, root for nodes that share a band with another, chained through the bands."""
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """band, node, v for bands with several nodes; v is the least of them."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    heads = bands.groupBy("band").agg(F.min("node").alias("v"), F.count("*").alias("n")).filter("n > 1")
-    return components(bands.join(heads, "band").select(F.col("node").alias("u"), "v"))
+    heads = bands.groupBy("band").agg(F.min("node").alias("v"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return bands.join(heads, "band").select("band", "node", "v")
+
+
+def _with_heads(shared: DataFrame) -> DataFrame:
+    """node, head, part: each node's least candidate, whose followers are dealt to parts of bounded size."""
+    heads = shared.groupBy("node").agg(F.min("v").alias("head"))
+    parts = heads.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"))
+    return heads.join(parts, "head").select("node", "head", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+
+
+def _open_bands(shared: DataFrame, placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """node, v, class of the bands whose nodes are in several classes and were not all compared with each other."""
+    known = placed.join(classes.withColumnRenamed("root", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rows = shared.join(known, "node")
+    cell, follows = F.struct("head", "part"), F.col("node") != F.col("v")
+    bands = rows.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min("v").alias("v"),
+        F.min(F.when(follows, cell)).alias("first"), F.max(F.when(follows, cell)).alias("last"),
+        F.max(F.when(~follows, cell)).alias("own"))
+    together = (F.col("first") == F.col("last")) & ((F.col("first.head") == F.col("v")) | (F.col("first") == F.col("own")))
+    return rows.join(bands.filter((F.col("low") != F.col("high")) & ~together).select("band"), "band", "left_semi").select("node", "v", "class")
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """node, head, part: the nodes of open bands, once for each pair of blocks to compare.
+
+    A class of BLOCK_DOCS nodes or more has blocks of its own, which are compared with all
+    blocks but those of the same class. Smaller classes share blocks.
+    """
+    groups = components(rows.select(F.col("node").alias("u"), "v")).withColumnRenamed("root", "head")
+    members = groups.join(rows.select("node", "class").distinct(), "node")
+    sizes = members.groupBy("head", "class").agg((F.count("*") >= BLOCK_DOCS).alias("large"))
+    members = (members.join(sizes, ["head", "class"])
+               .select("node", "head", F.when(F.col("large"), F.col("class")).otherwise(-1).alias("owner")))
+    blocks = members.groupBy("head", "owner").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+    placed = members.join(blocks, ["head", "owner"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("blocks")
+    blocks = blocks.select("head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "owner")
+    one, two = [blocks.select("head", F.struct("owner", "block").alias(name)) for name in ("one", "two")]
+    pairs = one.join(two, "head").filter("one < two and one.owner != two.owner or one <= two and two.owner = -1")
+    pairs = stored(pairs.withColumn("part", F.monotonically_increasing_id()), "block-pairs")
+    sides = pairs.select("head", "part", F.explode(F.array_distinct(F.array("one", "two"))).alias("side")).select("head", "part", "side.*")
+    return placed.join(sides, ["head", "owner", "block"]).select("node", "head", "part")
+
+
+def _links(docs: DataFrame, nodes: DataFrame, cells: DataFrame) -> DataFrame:
+    """u, v: confirmed links among the nodes of each cell (head, part)."""
+    members = stored(cells.join(nodes.select("node", "text_key", F.col("least_id").alias("id")), "node"), "members")
+    texts = join_keys(docs, members, (docs["text_key"] == members["text_key"]) & docs["doc_id"].eqNullSafe(members["id"]))
+    return stored(texts.select("head", "part", "node", "text").groupBy("head", "part").applyInPandas(_confirm, "u long, v long"), "links")
+
+
+def _classes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, root for every node that has a link."""
+    shared = stored(_shared_bands(nodes), "shared-bands")
+    placed = stored(_with_heads(shared), "heads")
+    centres = placed.select(F.col("head").alias("node"), "head", "part").distinct()
+    links = _links(docs, nodes, placed.union(centres).distinct())
+    classes = components(links)
+    rest = stored(_open_bands(shared, placed, classes), "open-bands")
+    if rest.isEmpty():
+        return classes
+    return components(links.union(_links(docs, nodes, _block_pairs(rest))))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -148,16 +212,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
              .agg(F.min("doc_id").alias("least_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "bands")).alias("one")))
     nodes = stored(nodes.select("set_a", "set_b", "least_id", "one.text_key", "one.bands",
                                 F.monotonically_increasing_id().alias("node")), "distinct-sets")
-    groups = stored(_candidate_groups(nodes), "candidate-groups")
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = stored(groups.join(sizes, "root").join(nodes.select("node", "text_key", F.col("least_id").alias("id")), "node"), "members")
-    texts = join_keys(small, members, (small["text_key"] == members["text_key"]) & small["doc_id"].eqNullSafe(members["id"]))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    links = stored(texts.select("node", "text", "root", block.alias("block"), other)
-                   .groupBy("root", F.least("block", "other"), F.greatest("block", "other"))
-                   .applyInPandas(_confirm, "u long, v long"), "links")
-    named = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = nodes.join(_classes(small, nodes), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = named.join(names, "root").select("set_a", "set_b", "component_id")
     return rows.drop("bands").join(named, ["set_a", "set_b"], "left").select(
