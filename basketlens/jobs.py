@@ -476,10 +476,12 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_spending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly spending per category, where each micro-batch stores only the hours it changed."""
     from basketlens.streaming import jobs as sj
-    return _snapshot_job(spark, data_dir, "stream_hourly_spending_windows", sj.start_hourly_windows,
-                         "window_start timestamp_ntz, window_end timestamp_ntz, product_category string, "
-                         "purchases bigint, spending double")
+    from basketlens.streaming.sinks import run_available
+    work = _work(spark, "stream_hourly_spending_windows")
+    run_available(sj.start_hourly_windows(_lines_stream(spark, data_dir), f"{work}/windows", f"{work}/checkpoint"))
+    return sj.read_hourly_windows(spark, f"{work}/windows")
 
 
 def stream_country_spending(spark: SparkSession, data_dir: str) -> DataFrame:

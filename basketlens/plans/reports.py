@@ -15,6 +15,8 @@ from basketlens.functions.ipv4 import ipv4_to_number
 from basketlens.functions.money import cents, exact_avg, exact_sum, money_from_cents
 from basketlens.operators.ranking import number_rows, rank_per_group, rank_within, top_k
 
+BASKET_PART = 1000  # products of one buyer that a task pairs with all products of that buyer
+
 CAT, NAME = "product_category", "product_name"
 
 
@@ -220,13 +222,18 @@ def products_bought_together(purchases: DataFrame) -> DataFrame:
 
     A lift above 1 means that more buyers share the pair than chance would have it. Baskets
     hold each product once, so the join grows with the products of a buyer, not the purchases.
+    An address shared by very many buyers has a large basket: its pairs are dealt to several
+    tasks by their first product.
     """
     baskets = (purchases.select(ipv4_to_number("ip_address").alias("buyer"), NAME)
                .where(F.col("buyer").isNotNull() & F.col(NAME).isNotNull()).distinct())
     buyers = baskets.groupBy(NAME).agg(F.count("*").alias("buyers"))
     everyone = baskets.select(F.count_distinct("buyer")).scalar()
-    a, b = [baskets.select("buyer", F.col(NAME).alias(name)) for name in ("product_a", "product_b")]
-    pairs = (a.join(b, "buyer").where(F.col("product_a") < F.col("product_b"))
+    size = F.count("*").over(Window.partitionBy("buyer"))
+    sized = baskets.withColumn("parts", F.ceil(size / BASKET_PART))
+    a = sized.select("buyer", F.pmod(F.xxhash64(NAME), F.col("parts")).alias("part"), F.col(NAME).alias("product_a"))
+    b = sized.select("buyer", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col(NAME).alias("product_b"))
+    pairs = (a.join(b, ["buyer", "part"]).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count("*").alias("buyers")))
     for side in ("a", "b"):
         pairs = pairs.join(buyers.select(F.col(NAME).alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"product_{side}")

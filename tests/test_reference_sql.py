@@ -6,6 +6,7 @@ import os
 import pytest
 
 from basketlens import jobs
+from basketlens.plans import reports
 from basketlens.plans.sql import reference_sql
 from tests.conftest import canonical, data_root, duckdb_rows
 
@@ -50,3 +51,10 @@ def test_job_matches_reference_sql(spark, name, folder):
     expected = duckdb_rows(data_dir, reference_sql(name))
     assert len(got.columns) == len(expected[0]) if expected else True
     assert canonical(got.collect()) == canonical(expected)
+
+
+def test_large_baskets_keep_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(reports, "BASKET_PART", 1)
+    data_dir = os.path.join(data_root(), "odd")
+    found = canonical(jobs.products_bought_together(spark, data_dir).collect())
+    assert found == canonical(duckdb_rows(data_dir, reference_sql("products_bought_together")))
