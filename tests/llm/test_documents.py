@@ -257,6 +257,15 @@ def test_copies_of_one_text_do_not_make_an_example(spark):
     assert rows(secret_scan.redact_secrets(docs), "text") == [("key [SECRET]",)] * 4
 
 
+def test_every_owner_of_a_shared_text_counts(spark):
+    # Made-up tokens: three owners can each show another text with the first, but not with the second.
+    held = [("a", "s0 s1"), ("b", "s0"), ("c", "s2"), ("d", "s0 s1 s2 s3"), ("e", "s0"), ("f", "s0")]
+    docs = spark.createDataFrame([(f"{text} ghp_{('x' if text < 'd' else 'y') * 20}", owner) for text, owners in held for owner in owners.split()],
+                                 "text string, source string")
+    assert set(rows(secret_scan.redact_secrets(docs), "text")) == {
+        ("a [EXAMPLE]",), ("b [EXAMPLE]",), ("c [EXAMPLE]",), ("d [SECRET]",), ("e [SECRET]",), ("f [SECRET]",)}
+
+
 def repeat_rule(texts):
     seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     for text in texts:
