@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from basketlens.functions.eventlines import parse_event_lines
+from basketlens.functions.eventlines import event_time, parse_event_lines
 from basketlens.streaming import replay
 
 
@@ -18,6 +18,13 @@ def made_up_lines(spark, count=60):
     return spark.range(count).select(F.col("id").alias("seq"), F.lit(dt.datetime(2025, 3, 6)).cast("timestamp_ntz").alias("received_at"), row.alias("value"))
 
 
+def test_a_filter_on_the_event_time_searches_a_line_once(spark, scratch):
+    made_up_lines(spark).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    found = "".join(filters(lines.where(event_time("value") > F.lit(dt.datetime(2025, 3, 5)).cast("timestamp_ntz"))))
+    assert found.count("regexp_extract(") == 1
+
+
 def test_a_filter_on_the_purchase_time_splits_a_line_once(spark, scratch):
     made_up_lines(spark).write.parquet(f"{scratch}/lines")
     parsed = parse_event_lines(spark.read.parquet(f"{scratch}/lines")).where(F.col("purchase_date").isNotNull())
