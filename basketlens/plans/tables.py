@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.functions.eventlines import parse_event_lines
+from basketlens.functions.eventlines import event_time, parse_event_lines
 from basketlens.plans import events
-from basketlens.sources.tables import (day_filter, listed_files, read_dimension_csv, read_text_lines, register_table,
+from basketlens.sources.tables import (as_date, day_filter, listed_files, read_dimension_csv, read_text_lines, register_table,
                                        replace_partitions, replace_table, write_partitioned)
 from basketlens.streaming.jobs import with_event_day
 
@@ -55,8 +55,12 @@ def register_purchase_table(spark: SparkSession, purchases: DataFrame, location:
 
 
 def overwrite_day_partitions(spark: SparkSession, table: str, lines: DataFrame, days: Iterable) -> DataFrame:
-    """Reload the chosen days of a purchase table from event lines; other days stay as they are."""
-    replace_partitions(spark, table, parse_event_lines(lines), days)
+    """Reload the chosen days of a purchase table from event lines; other days stay as they are.
+
+    Only the lines of these days are parsed.
+    """
+    chosen = [as_date(day) for day in days]
+    replace_partitions(spark, table, parse_event_lines(lines.where(F.to_date(event_time("value")).isin(chosen))), chosen)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

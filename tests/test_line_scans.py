@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketlens.functions.eventlines import event_time, parse_event_lines
+from basketlens.plans import tables
 from basketlens.streaming import replay
 
 
@@ -44,3 +45,12 @@ def counting(lines):
 def test_late_events_are_counted_in_one_pass(spark):
     lines, read = counting(made_up_lines(spark))
     assert replay.count_late_events(lines, [(i, 20 * i, 20 * i + 19) for i in range(3)]) == 0 and read.value == 60
+
+
+def test_only_lines_of_the_chosen_days_are_parsed(spark, scratch, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(tables, "parse_event_lines", lambda lines: parsed.append(lines.count()) or parse_event_lines(lines))
+    purchases = parse_event_lines(made_up_lines(spark))
+    tables.register_purchase_table(spark, purchases, f"{scratch}/purchases", "purchases_of_chosen_days")
+    table = tables.overwrite_day_partitions(spark, "purchases_of_chosen_days", made_up_lines(spark, 30), ["2025-03-04"])
+    assert parsed == [10] and sorted((r.day, r["count"]) for r in table.groupBy("day").count().collect()) == [(4, 10), (5, 40)]
