@@ -42,6 +42,12 @@ def counting(lines):
     return lines.withColumn("value", F.udf(seen, "string").asNondeterministic()("value")), read
 
 
+def test_a_replay_is_not_read_once_per_micro_batch(spark, scratch):
+    lines, read = counting(made_up_lines(spark))
+    replay.write_replay(lines, [(i, 5 * i, 5 * i + 4) for i in range(12)], f"{scratch}/replay")
+    assert spark.read.parquet(f"{scratch}/replay").count() == 60 and read.value <= 3 * 60
+
+
 def test_late_events_are_counted_in_one_pass(spark):
     lines, read = counting(made_up_lines(spark))
     assert replay.count_late_events(lines, [(i, 20 * i, 20 * i + 19) for i in range(3)]) == 0 and read.value == 60
