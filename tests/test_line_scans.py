@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketlens.functions.eventlines import event_time, parse_event_lines
-from basketlens.plans import tables
+from basketlens.plans import tables, upkeep
 from basketlens.streaming import replay
 
 
@@ -60,3 +60,11 @@ def test_only_lines_of_the_chosen_days_are_parsed(spark, scratch, monkeypatch):
     tables.register_purchase_table(spark, purchases, f"{scratch}/purchases", "purchases_of_chosen_days")
     table = tables.overwrite_day_partitions(spark, "purchases_of_chosen_days", made_up_lines(spark, 30), ["2025-03-04"])
     assert parsed == [10] and sorted((r.day, r["count"]) for r in table.groupBy("day").count().collect()) == [(4, 10), (5, 40)]
+
+
+def test_day_folders_are_found_without_listing_their_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("basketlens.sources.tables.listed_files", None)
+    monkeypatch.setattr(upkeep, "listed_files", None, raising=False)
+    rows = [("a", 2025, 3, 4), ("b", 2025, 12, 31), ("c", None, None, None)]
+    upkeep.put_days(spark.createDataFrame(rows, upkeep.LANDED), scratch, "text")
+    assert sorted(map(tuple, upkeep.read_days(spark, scratch, upkeep.LANDED, "text").collect())) == rows
